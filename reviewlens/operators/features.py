@@ -135,15 +135,16 @@ def scoring_base(business: DataFrame, reviews: DataFrame, users: DataFrame) -> D
     )
 
 
-def scoring_features(category_records: DataFrame) -> DataFrame:
+def scoring_features(category_records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Scoring features of one category's records (output of ``scoring_base`` filtered to it).
 
     The review count is normalised by the maximum within the category.
+    ``extra`` names record columns to carry along (e.g. stars for ranking).
     """
     cat_max = category_records.agg(F.max("review_count").alias("_max"))
     df = category_records.crossJoin(F.broadcast(cat_max))
     df = relative_features(df, "average_business_rating", "_mean", "_max")
-    return _finish(df, [])
+    return _finish(df, list(extra))
 
 
 def scoring_features_by_category(members: DataFrame) -> DataFrame:
