@@ -7,6 +7,8 @@ rate to give the intended shrinkage of 0.1 per tree.  256 bins keep the
 split points fine enough for many distinct ratings.
 """
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -21,6 +23,7 @@ DEPTH = 3
 LEARNING_RATE = 0.1
 SEED = 42
 BINS = 256
+ROWS_PER_PARTITION = 200_000
 
 
 def meta_model_estimator(trees: int = TREES, depth: int = DEPTH, rate: float = LEARNING_RATE, seed: int = SEED) -> Pipeline:
@@ -51,6 +54,11 @@ def fit_meta_model(features: DataFrame, label: str = "label", **params) -> Pipel
     spark = features.sparkSession
     ensure_checkpoint_dir(spark)
     data = features.select(*META_FEATURES, F.col(label).alias("label")).checkpoint(eager=True)
+    # Every boosting round runs a few jobs over this table; size its partitions
+    # by row count so that small tables do not pay for many near-empty tasks.
+    wanted = max(1, math.ceil(data.count() / ROWS_PER_PARTITION))
+    if wanted < data.rdd.getNumPartitions():
+        data = data.coalesce(wanted)
     return meta_model_estimator(**params).fit(data)
 
 
