@@ -1,10 +1,12 @@
 """Approximate distinct counts and quantiles.
 
-HyperLogLog++ and quantile summaries are mergeable, so both aggregate
-map-side like a sum: a hot business or year costs one small sketch per input
-partition.  The relative standard deviation of the distinct counts is 1%,
-which keeps estimates well inside 5% of the exact count; small counts are
-exact in practice (linear counting).
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``) with
+2^14 buckets: a sketch keeps exact coupons while a group is small and
+switches to a fixed 16 KB dense form beyond that, with a relative standard
+error of about 0.8%, so every estimate stays well inside 5% of the exact
+count.  Quantiles use Spark's mergeable quantile summaries.  Both kinds of
+sketch merge map-side like a sum: a hot business or year costs one small
+sketch per input partition, never a collected group.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators.aggregates import _year
 from reviewlens.functions import text_length
 
-DISTINCT_RSD = 0.01
+HLL_LG_BUCKETS = 14
 QUANTILE_ACCURACY = 10000
 
 
@@ -24,11 +26,15 @@ def approx_distinct_reviewers(reviews: DataFrame) -> DataFrame:
         .groupBy("business_id")
         .agg(
             F.count(F.lit(1)).alias("n_reviews"),
-            F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("distinct_users"),
+            _distinct_estimate("user_id"),
         )
     )
 
 
+def _distinct_estimate(c: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_BUCKETS)).cast("double").alias("distinct_users")
+
+
 def approx_distinct_users_by_year(reviews: DataFrame) -> DataFrame:
     """Per year of the review date: exact review rows and approximate distinct reviewers."""
     return (
@@ -37,7 +43,7 @@ def approx_distinct_users_by_year(reviews: DataFrame) -> DataFrame:
         .groupBy("year")
         .agg(
             F.count(F.lit(1)).alias("n_reviews"),
-            F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("distinct_users"),
+            _distinct_estimate("user_id"),
         )
     )
 
