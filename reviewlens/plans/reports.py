@@ -308,4 +308,55 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return sketches.approx_text_length_quantiles(inputs.reviews(spark, data_dir))
 
 
+# ---------------------------------------------------------------- added reports
+
+
+def business_rating_momentum(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """Per business: all-time weighted rating against the weighted rating of the last ``days`` days.
+
+    The window ends at the newest cleaned review in the table; ``momentum`` is
+    recent minus all-time, null when the business has no recent review.  One
+    aggregation with conditional sums; the cut-off is a broadcast one-row table.
+    """
+    from reviewlens.functions import parse_time, review_weight
+
+    clean = inputs.reviews(spark, data_dir).withColumn("_t", parse_time("date")).withColumn("_w", review_weight("text"))
+    cutoff = clean.agg((F.max("_t") - F.make_interval(days=F.lit(days))).alias("_cutoff"))
+    recent = F.col("_t") > F.col("_cutoff")
+    agg = (
+        clean.crossJoin(F.broadcast(cutoff))
+        .groupBy("business_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.sum(recent.cast("long")).alias("n_recent"),
+            (F.sum(F.col("stars") * F.col("_w")) / F.sum("_w")).alias("weighted_rating"),
+            F.try_divide(F.sum(F.when(recent, F.col("stars") * F.col("_w"))), F.sum(F.when(recent, F.col("_w")))).alias("recent_weighted_rating"),
+        )
+    )
+    return agg.withColumn("momentum", F.col("recent_weighted_rating") - F.col("weighted_rating"))
+
+
+def elite_reviewer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business: cleaned reviews, those written by users with an elite year, and their share.
+
+    Reviews are first counted per (business, author), so the join with users
+    moves one row per pair instead of one per review.
+    """
+    pairs = inputs.reviews(spark, data_dir).groupBy("business_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    elite = (
+        inputs.raw(spark, data_dir, "users")
+        .filter(F.trim(F.coalesce(F.col("elite"), F.lit(""))) != "")
+        .select("user_id", F.lit(True).alias("_elite"))
+    )
+    return (
+        pairs.join(elite, "user_id", "left")
+        .groupBy("business_id")
+        .agg(
+            F.sum("_n").cast("long").alias("n_reviews"),
+            F.coalesce(F.sum(F.when(F.col("_elite"), F.col("_n"))), F.lit(0)).cast("long").alias("n_elite_reviews"),
+        )
+        .withColumn("elite_share", F.col("n_elite_reviews") / F.col("n_reviews"))
+    )
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "finite_or_null"}]
