@@ -138,7 +138,14 @@ def rank_every_category(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     model = saved_meta_model(spark, data_dir)
     b, r, u = inputs.cleaned(spark, data_dir)
     members = categories.category_members(features.scoring_base(b, r, u))
-    scored = model.transform(features.scoring_features_by_category(members))
+    # The scores feed both the per-category bounds and the ranking: store them
+    # once in the shared folder instead of scoring twice.
+    workspace.ensure_checkpoint_dir(spark)
+    scored = (
+        model.transform(features.scoring_features_by_category(members))
+        .select("category", "business_id", "stars", "review_count", "prediction")
+        .checkpoint(eager=True)
+    )
     rescaled = ranking.rescale_scores(scored, "prediction", by=["category"])
     named = ranking.lookup_names(rescaled, inputs.raw(spark, data_dir, "businesses"))
     order = ranking.ranking_order("trendiness_score", "stars", "review_count")
