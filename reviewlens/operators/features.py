@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import finite_or_null, zero_if_missing
 from reviewlens.operators.aggregates import business_review_aggregates, review_stats, user_globals
+from reviewlens.operators.partitioning import materialize
 from reviewlens.schemas import META_FEATURES
 
 
@@ -100,8 +101,12 @@ def _finish(df: DataFrame, extra: list[str]) -> DataFrame:
 
 
 def training_features(business: DataFrame, reviews: DataFrame, users: DataFrame) -> DataFrame:
-    """Nine features and the label (the imputed weighted rating) for every cleaned business record."""
-    imputed = imputed_business(business, reviews)
+    """Nine features and the label (the imputed weighted rating) for every cleaned business record.
+
+    The imputed per-record table is stored once (``materialize``) because its
+    mean and maximum feed every row.
+    """
+    imputed = materialize(imputed_business(business, reviews))
     scalars = imputed.agg(
         F.avg("weighted_rating").alias("_mean"), F.max("review_count").alias("_max")
     )

@@ -1,4 +1,6 @@
-"""Keeping CPU-heavy per-row stages spread over every core.
+"""Partitioning helpers: spreading small inputs over every core, storing reused tables once.
+
+Keeping CPU-heavy per-row stages spread over every core:
 
 A scan yields one partition per file split, so a small table stored in one
 row group arrives as a single partition and a per-row stage over it (such as
@@ -9,6 +11,8 @@ this is a no-op.
 
 from pyspark.sql import DataFrame
 
+from reviewlens.workspace import ensure_checkpoint_dir
+
 
 def spread(df: DataFrame, per_core: int = 1) -> DataFrame:
     """``df`` round-robin repartitioned to at least ``per_core`` partitions per core."""
@@ -16,3 +20,14 @@ def spread(df: DataFrame, per_core: int = 1) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Stores ``df`` once in the shared checkpoint folder and returns the stored copy.
+
+    Used where a table built from a full aggregation of reviews feeds both a
+    table-wide aggregate and the row-level result: without it the review
+    aggregation would run twice, and a lost executor would recompute it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions import finite_or_null
 from reviewlens.operators import activity, aggregates, categories, cleaning, features, quality, ranking, sketches
 from reviewlens.operators.histogram import histogram
+from reviewlens.operators.partitioning import materialize
 from reviewlens.plans import inputs
 from reviewlens.plans.inputs import DEFAULT_CATEGORY
 from reviewlens.workspace import job_dir
@@ -140,9 +141,15 @@ def _category_weighted(spark: SparkSession, data_dir: str, category: str) -> Dat
     return cleaning.filter_category(features.imputed_business(b, r), category)
 
 
+def _category_scores(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
+    # The category's scores feed both their range and every row: store them once.
+    rows = _category_weighted(spark, data_dir, category).withColumnRenamed("weighted_rating", "score")
+    return materialize(rows.select("business_id", "line_no", "stars", "review_count", "score"))
+
+
 def rescale_scores(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
     """Min-max rescaled weighted ratings of one category's records, 0.5 to 5.0."""
-    scored = _category_weighted(spark, data_dir, category).withColumnRenamed("weighted_rating", "score")
+    scored = _category_scores(spark, data_dir, category)
     return ranking.rescale_scores(scored, "score").select("business_id", "line_no", "score", "trendiness_score")
 
 
@@ -156,8 +163,7 @@ def lookup_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_businesses(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
     """Ten best records of a category by rescaled weighted rating, then stars, count and id."""
     raw = inputs.raw(spark, data_dir, "businesses")
-    scored = _category_weighted(spark, data_dir, category).withColumnRenamed("weighted_rating", "score")
-    rescaled = ranking.rescale_scores(scored, "score")
+    rescaled = ranking.rescale_scores(_category_scores(spark, data_dir, category), "score")
     named = ranking.lookup_names(rescaled, raw)
     order = ranking.ranking_order("trendiness_score", "stars", "review_count")
     return ranking.top_k(named, 10, order).select("name", "stars", "review_count", "trendiness_score")
