@@ -25,6 +25,11 @@ def clean_business(raw: DataFrame) -> DataFrame:
     )
 
 
+def review_complete():
+    """True for a review row that cleaning keeps (none of the six columns missing)."""
+    return _review_complete()
+
+
 def _review_complete():
     cond = F.lit(True)
     for c in REVIEW_COLUMNS:

@@ -3,59 +3,53 @@
 With a = min and b = max of the non-null values (a - 0.5 and b + 0.5 when they
 are equal) and w = (b - a) / bins, bin i spans [a + i*w, a + (i+1)*w); the
 last bin is closed on the right.  All bins are listed, empty ones with 0.
-The range is a one-row aggregate joined back by broadcast, the counts are a
-partial-aggregated group-by on the bin number, so the job never collects
-values and a hot value costs nothing extra.
+Only the one-row range reaches the Spark driver; the counts are a
+partial-aggregated group-by on the bin number, so a hot value costs nothing
+extra.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import finite_or_null
-
-
-def _edge(i):
-    return F.col("a") + i.cast("double") * F.col("w")
+from reviewlens.schemas import HISTOGRAM
 
 
 def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
-    """Counts of ``value`` in ``bins`` equal-width bins over its observed range."""
+    """Counts of ``value`` in ``bins`` equal-width bins over its observed range.
+
+    The range is one small aggregate fetched first (a single row), so the
+    binning pass sees it as constants; the counts are one partial-aggregated
+    group-by on the bin number.
+    """
     spark = df.sparkSession
     values = df.select(finite_or_null(value).alias("x")).filter(F.col("x").isNotNull())
-    bounds = (
-        values.agg(F.min("x").alias("a0"), F.max("x").alias("b0"))
-        .filter(F.col("a0").isNotNull())
-        .select(
-            F.when(F.col("a0") == F.col("b0"), F.col("a0") - 0.5).otherwise(F.col("a0")).alias("a"),
-            F.when(F.col("a0") == F.col("b0"), F.col("b0") + 0.5).otherwise(F.col("b0")).alias("b"),
-        )
-        .select("a", ((F.col("b") - F.col("a")) / F.lit(float(bins))).alias("w"))
-    )
-    raw = F.floor((F.col("x") - F.col("a")) / F.col("w")).cast("long")
+    lo, hi = values.agg(F.min("x"), F.max("x")).first()
+    if lo is None:
+        return spark.createDataFrame([], HISTOGRAM)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = (hi - lo) / float(bins)
+    a, w = F.lit(lo), F.lit(width)
+
+    def edge(i):
+        return a + i.cast("double") * w
+
+    i0 = F.floor((F.col("x") - a) / w).cast("long")
     # Settle values that floating point puts on the wrong side of an edge, then
     # close the last bin on the right.
     fixed = (
-        F.when(F.col("x") < _edge(F.col("_i")), F.col("_i") - 1)
-        .when(F.col("x") >= _edge(F.col("_i") + 1), F.col("_i") + 1)
+        F.when(F.col("x") < edge(F.col("_i")), F.col("_i") - 1)
+        .when(F.col("x") >= edge(F.col("_i") + 1), F.col("_i") + 1)
         .otherwise(F.col("_i"))
     )
     counts = (
-        values.crossJoin(F.broadcast(bounds))
-        .withColumn("_i", raw)
+        values.withColumn("_i", i0)
         .withColumn("bin", F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)))
         .groupBy("bin")
         .count()
     )
-    edges = (
-        spark.range(bins)
-        .withColumnRenamed("id", "bin")
-        .crossJoin(F.broadcast(bounds))
-        .select(
-            "bin",
-            _edge(F.col("bin")).alias("lo"),
-            _edge(F.col("bin") + 1).alias("hi"),
-        )
-    )
+    edges = spark.range(bins).select(F.col("id").alias("bin"), edge(F.col("id")).alias("lo"), edge(F.col("id") + 1).alias("hi"))
     return (
         edges.join(F.broadcast(counts), "bin", "left")
         .select("bin", "lo", "hi", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("n"))

@@ -25,14 +25,16 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     """Review ids on two or more rows, with the number of distinct whole rows among them.
 
     Ids are counted first (a cheap partial-aggregated count); only rows of
-    repeated ids are then grouped by their full content.  Grouping compares
+    repeated ids are then grouped by their full content, which also yields
+    the row count per id.  Grouping compares
     nulls as equal and NaN as equal to NaN.
     """
-    repeated = reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") >= 2)
+    repeated = reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
     rows = reviews.join(repeated.select("review_id"), "review_id", "left_semi")
     distinct_rows = rows.groupBy(*rows.columns).count()
-    per_id = distinct_rows.groupBy("review_id").agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-    return repeated.join(per_id, "review_id").select("review_id", "n_rows", "n_distinct_rows")
+    return distinct_rows.groupBy("review_id").agg(
+        F.sum("count").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")
+    )
 
 
 def duplicate_businesses(business: DataFrame) -> DataFrame:

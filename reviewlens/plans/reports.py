@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions import finite_or_null
+from reviewlens.functions import finite_or_null, review_weight
 from reviewlens.operators import activity, aggregates, categories, cleaning, features, quality, ranking, sketches
 from reviewlens.operators.histogram import histogram
 from reviewlens.operators.partitioning import materialize
@@ -253,14 +253,20 @@ def business_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_b = inputs.raw(spark, data_dir, "businesses")
     raw_r = inputs.raw(spark, data_dir, "reviews")
     current = quality.current_business(raw_b)
-    rows = raw_r.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_review_rows"))
-    rating = aggregates.weighted_rating(inputs.reviews(spark, data_dir))
+    # One pass over the raw reviews: all rows are counted, and the weighted
+    # rating sums only the rows that cleaning keeps.
+    kept = cleaning.review_complete()
+    w = review_weight("text")
+    rows = raw_r.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("n_review_rows"),
+        F.sum(F.when(kept, F.col("stars") * w)).alias("_wsum"),
+        F.sum(F.when(kept, w)).alias("_w"),
+    ).select("business_id", "n_review_rows", (F.coalesce(F.col("_wsum"), F.lit(0.0)) / F.col("_w")).alias("weighted_rating"))
     ck = cleaning.checkin_counts(inputs.raw(spark, data_dir, "checkins"))
     checkins = ck.groupBy("business_id").agg(F.sum("checkin_count").alias("checkin_total"))
     tips = inputs.raw(spark, data_dir, "tips").groupBy("business_id").agg(F.count(F.lit(1)).alias("tip_count"))
     return (
         current.join(rows, "business_id", "left")
-        .join(rating, "business_id", "left")
         .join(checkins, "business_id", "left")
         .join(tips, "business_id", "left")
         .select(
