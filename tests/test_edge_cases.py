@@ -203,3 +203,26 @@ def test_empty_category_ranks_nothing(spark):
     cat = cleaning.filter_category(cleaning.clean_business(raw), "nothing-matches")
     scored = ranking.rescale_scores(cat.withColumn("p", F.lit(1.0)), "p")
     assert ranking.top_k(scored, 10, ranking.ranking_order("trendiness_score")).count() == 0
+
+
+def test_tokens_any_script(spark):
+    from reviewlens.functions import tokens
+
+    df = spark.createDataFrame([("Café CRÈME 好吃 a_b x 12 😀ok, don't",), (None,)], "text string")
+    got = [r[0] for r in df.select(tokens("text")).collect()]
+    assert got == [["café", "crème", "好吃", "a_b", "12", "ok", "don"], []]
+
+
+def test_category_names_normalised(spark):
+    from reviewlens.functions import category_names
+
+    df = spark.createDataFrame([(" Bars ,bars,Cafés & Pâtisseries,, ,Pizza,",)], "c string")
+    assert df.select(category_names("c")).first()[0] == ["bars", "cafés & pâtisseries", "pizza"]
+
+
+def test_command_line_lists_jobs(capsys):
+    from reviewlens.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert "rank_category" in listed and "saved_meta_model" not in listed
