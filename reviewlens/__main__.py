@@ -34,7 +34,7 @@ def main(argv=None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--category", help="category pattern or name, for jobs that take one")
-    parser.add_argument("--out", help="write the result here as Parquet (replacing an earlier copy)")
+    parser.add_argument("--out", help="write the result here as Parquet (the path must not exist yet)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -51,7 +51,7 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"reviewlens-{args.job}").getOrCreate()
     result = fn(spark, args.data_dir, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.rows, truncate=80)
     return 0

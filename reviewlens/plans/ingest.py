@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.ml import meta_model
-from reviewlens.ml.persist import load_model, save_model
+from reviewlens import workspace
+from reviewlens.ml.persist import store_model
 from reviewlens.operators import cleaning, features, upsert
 from reviewlens.plans import inputs
 from reviewlens.schemas import CLEAN_BUSINESS, CLEAN_REVIEWS, CLEAN_USERS, RAW_FIELDS, TABLE_OF_SOURCE
 from reviewlens.sources import jsonl
 from reviewlens.sources.csv import read_csv_strict, read_csv_tolerant, write_csv
-from reviewlens.workspace import job_dir
+from reviewlens.workspace import store_table
 
 log = logging.getLogger(__name__)
 
@@ -34,17 +35,14 @@ def read_jsonl(spark: SparkSession, data_dir: str, source: str = "review") -> Da
     the source's quarantine table.
     """
     accepted, rejected = jsonl.parse_source(_feed(spark, data_dir), source)
-    out = job_dir(spark, data_dir, "quarantine", f"jsonl_{source}")
-    rejected.write.mode("overwrite").parquet(out)
-    log.warning("%d %s lines rejected, kept in %s", spark.read.parquet(out).count(), source, out)
+    stored = store_table(rejected, data_dir, "quarantine", f"jsonl_{source}")
+    log.warning("%d %s lines rejected and quarantined", stored.count(), source)
     return accepted
 
 
 def jsonl_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line, of any source, that is not one valid JSON object; written as a quarantine table."""
-    out = job_dir(spark, data_dir, "quarantine", "jsonl_rejects")
-    jsonl.rejected_lines(jsonl.with_parsed(_feed(spark, data_dir))).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return store_table(jsonl.rejected_lines(jsonl.with_parsed(_feed(spark, data_dir))), data_dir, "quarantine", "jsonl_rejects")
 
 
 def read_jsonl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +51,7 @@ def read_jsonl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_delivery(feed: DataFrame, out_dir: str) -> DataFrame:
-    """Parses a raw delivery into one table per source plus a quarantine, replacing earlier outputs.
+    """Parses a raw delivery into one table per source plus a quarantine under a new ``out_dir``.
 
     Every line is parsed once; the parsed lines are kept (memory, then disk)
     while the six tables are written.  Returns (source, parsed_rows,
@@ -64,8 +62,8 @@ def ingest_delivery(feed: DataFrame, out_dir: str) -> DataFrame:
     try:
         for source in SOURCES:
             rows = jsonl.accepted_rows(parsed.filter(F.col("source") == source), RAW_FIELDS[source])
-            rows.write.mode("overwrite").parquet(f"{out_dir}/{TABLE_OF_SOURCE[source]}")
-        jsonl.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+            rows.write.parquet(f"{out_dir}/{TABLE_OF_SOURCE[source]}")
+        jsonl.rejected_lines(parsed).write.parquet(f"{out_dir}/quarantine")
     finally:
         parsed.unpersist()
     counts = None
@@ -81,8 +79,14 @@ def ingest_delivery(feed: DataFrame, out_dir: str) -> DataFrame:
 
 
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingests the raw delivery of ``data_dir`` into five parsed tables and a quarantine."""
-    return ingest_delivery(_feed(spark, data_dir), job_dir(spark, data_dir, "ingest"))
+    """Ingests the raw delivery of ``data_dir`` into five parsed tables and a quarantine.
+
+    A rerun writes a new copy and publishes it in place of the earlier one.
+    """
+    out = workspace.new_run_dir(spark, data_dir, "ingest")
+    counts = ingest_delivery(_feed(spark, data_dir), out).collect()
+    workspace.publish(spark, data_dir, "ingest", run_path=out)
+    return spark.createDataFrame(counts, "source string, parsed_rows long, rejected_lines long")
 
 
 # ---------------------------------------------------------------- upserts
@@ -93,11 +97,6 @@ def _incoming(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return accepted
 
 
-def _write_back(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def merge_businesses(stored: DataFrame, incoming_raw: DataFrame) -> DataFrame:
     """Latest record per business_id, incoming lines outranking stored records."""
     incoming = cleaning.clean_business(incoming_raw)
@@ -108,7 +107,7 @@ def merge_businesses(stored: DataFrame, incoming_raw: DataFrame) -> DataFrame:
 def upsert_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the delivery's business lines into the cleaned business table; writes the result."""
     merged = merge_businesses(inputs.business(spark, data_dir), _incoming(spark, data_dir, "business"))
-    return _write_back(merged, job_dir(spark, data_dir, "merged", "business"))
+    return store_table(merged, data_dir, "merged", "business")
 
 
 def merge_reviews(stored: DataFrame, incoming_raw: DataFrame) -> DataFrame:
@@ -127,7 +126,7 @@ def _complete_review():
 def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the delivery's complete review lines into the cleaned reviews; writes the result."""
     merged = merge_reviews(inputs.reviews(spark, data_dir), _incoming(spark, data_dir, "review"))
-    return _write_back(merged, job_dir(spark, data_dir, "merged", "reviews"))
+    return store_table(merged, data_dir, "merged", "reviews")
 
 
 def merge_users(stored: DataFrame, incoming_raw: DataFrame) -> DataFrame:
@@ -141,14 +140,14 @@ def merge_users(stored: DataFrame, incoming_raw: DataFrame) -> DataFrame:
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the delivery's user lines into the cleaned user table; writes the result."""
     merged = merge_users(inputs.users(spark, data_dir), _incoming(spark, data_dir, "user"))
-    return _write_back(merged, job_dir(spark, data_dir, "merged", "users"))
+    return store_table(merged, data_dir, "merged", "users")
 
 
 # ---------------------------------------------------------------- stored cleaned tables
 
 
 def write_cleaned(business: DataFrame, reviews: DataFrame, users: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Writes the three cleaned tables (replacing earlier copies); returns rows written per table."""
+    """Writes the three cleaned tables under a new ``out_dir``; returns rows written per table."""
     spark = business.sparkSession
     tables = {"business": business, "reviews": reviews, "users": users}
     counts = []
@@ -158,7 +157,7 @@ def write_cleaned(business: DataFrame, reviews: DataFrame, users: DataFrame, out
             write_csv(df, path)
             back = read_csv_strict(spark, path, CLEAN_SCHEMAS[name]) if name != "reviews" else read_csv_tolerant(spark, path, CLEAN_REVIEWS)
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
             back = spark.read.parquet(path)
         counts.append(back.agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name)))
     out = counts[0]
@@ -179,9 +178,12 @@ def read_cleaned(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> tup
 
 
 def prepare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleans businesses, reviews and users and stores them, replacing earlier copies."""
+    """Cleans businesses, reviews and users and stores them; the new copy replaces the earlier one."""
     b, r, u = inputs.cleaned(spark, data_dir)
-    return write_cleaned(b, r, u, job_dir(spark, data_dir, "prepared", "parquet"))
+    out = workspace.new_run_dir(spark, data_dir, "prepared", "parquet")
+    counts = write_cleaned(b, r, u, out).collect()
+    workspace.publish(spark, data_dir, "prepared", "parquet", run_path=out)
+    return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def reload_prepared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,10 +192,11 @@ def reload_prepared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     The CSV copies are written first from the stored exports; a missing
     stored table is an error on reload.
     """
-    out = job_dir(spark, data_dir, "prepared", "csv")
+    out = workspace.new_run_dir(spark, data_dir, "prepared", "csv")
     b, r, u = inputs.cleaned(spark, data_dir)
-    write_cleaned(b, r, u, out, fmt="csv")
-    rb, rr, ru = read_cleaned(spark, out, fmt="csv")
+    write_cleaned(b, r, u, out, fmt="csv").collect()
+    workspace.publish(spark, data_dir, "prepared", "csv", run_path=out)
+    rb, rr, ru = read_cleaned(spark, workspace.current(spark, data_dir, "prepared", "csv"), fmt="csv")
     parts = [
         rb.agg(F.count(F.lit(1)).alias("row_count"), F.lit(0).cast("long").alias("null_text_count")).withColumn("table_name", F.lit("business")),
         rr.agg(
@@ -207,30 +210,23 @@ def reload_prepared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_roundtrip_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned businesses stored as CSV with a header and reloaded strictly with the declared types."""
-    path = job_dir(spark, data_dir, "csv", "business")
+    path = workspace.new_run_dir(spark, data_dir, "csv", "business")
     write_csv(inputs.business(spark, data_dir), path)
+    workspace.publish(spark, data_dir, "csv", "business", run_path=path)
     return read_csv_strict(spark, path, CLEAN_BUSINESS)
 
 
 def csv_roundtrip_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned reviews stored as CSV and reloaded tolerantly (multi-line text, bad rows skipped)."""
-    path = job_dir(spark, data_dir, "csv", "reviews")
+    path = workspace.new_run_dir(spark, data_dir, "csv", "reviews")
     write_csv(inputs.reviews(spark, data_dir), path)
+    workspace.publish(spark, data_dir, "csv", "reviews", run_path=path)
     return read_csv_tolerant(spark, path, CLEAN_REVIEWS)
 
 
 # ---------------------------------------------------------------- end-to-end training
 
 
-def _stored(spark: SparkSession, out_dir: str) -> bool:
-    """True once the last of the three cleaned tables has been committed under ``out_dir``."""
-    try:
-        spark.read.text(out_dir + "/users/_SUCCESS").collect()
-        return True
-    except Exception:
-        return False
-
-
 def load_raw(spark: SparkSession, data_dir: str, raw_format: str = "parquet", quarantine_dir: str | None = None):
     """Raw business, review and user records.
 
@@ -246,7 +242,7 @@ def load_raw(spark: SparkSession, data_dir: str, raw_format: str = "parquet", qu
         lines = lines.withColumn("line_no", F.monotonically_increasing_id() + 1)
         parsed = jsonl.with_parsed(lines)
         if quarantine_dir:
-            jsonl.rejected_lines(parsed, keep=("line_no", "line")).write.mode("overwrite").parquet(f"{quarantine_dir}/{source}")
+            jsonl.rejected_lines(parsed, keep=("line_no", "line")).write.parquet(f"{quarantine_dir}/{source}")
         tables.append(jsonl.accepted_rows(parsed, RAW_FIELDS[source]))
     return tuple(tables)
 
@@ -255,19 +251,22 @@ def train_from_raw(spark: SparkSession, data_dir: str, reuse: bool = False, raw_
     """Main training run: clean and store the raw tables (or reuse stored ones), fit and store the meta-model.
 
     Stored cleaned tables are reused when ``reuse`` is set or when a previous
-    run already completed them, so a restarted run picks up where it stopped.
-    Returns label and stored-model prediction per cleaned business record.
+    run already published them, so a restarted run picks up where it stopped;
+    with ``reuse`` and nothing stored the run fails.  Returns label and
+    stored-model prediction per cleaned business record.
     """
-    out = job_dir(spark, data_dir, "train_from_raw")
-    tables = f"{out}/tables"
-    if not (reuse or _stored(spark, tables)):
-        rb, rr, ru = load_raw(spark, data_dir, raw_format, quarantine_dir=f"{out}/quarantine")
-        write_cleaned(cleaning.clean_business(rb), cleaning.clean_reviews(rr), cleaning.clean_users(ru), tables).collect()
+    tables = workspace.current(spark, data_dir, "train_from_raw", "tables")
+    if tables is None:
+        if reuse:
+            raise FileNotFoundError(f"no stored cleaned tables for {data_dir}")
+        run = workspace.new_run_dir(spark, data_dir, "train_from_raw", "tables")
+        rb, rr, ru = load_raw(spark, data_dir, raw_format, quarantine_dir=f"{run}/quarantine")
+        write_cleaned(cleaning.clean_business(rb), cleaning.clean_reviews(rr), cleaning.clean_users(ru), run).collect()
+        tables = workspace.publish(spark, data_dir, "train_from_raw", "tables", run_path=run)
     b, r, u = read_cleaned(spark, tables)
     feats = features.training_features(b, r, u)
-    model_path = f"{out}/meta_model"
-    save_model(meta_model.fit_meta_model(feats), model_path)
-    return meta_model.predict(load_model(model_path), feats, ["business_id", "line_no", "label"])
+    model = store_model(spark, data_dir, "train_from_raw_meta_model", meta_model.fit_meta_model(feats))
+    return meta_model.predict(model, feats, ["business_id", "line_no", "label"])
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]

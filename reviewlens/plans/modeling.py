@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.ml import clustering, meta_model, regression, text_model
-from reviewlens.ml.persist import load_model, load_or_fit, save_model
+from reviewlens.ml.persist import load_model, save_model, store_model, stored_model
 from reviewlens.operators import categories, cleaning, features, ranking
 from reviewlens.operators.histogram import histogram
 from reviewlens.plans import inputs
 from reviewlens.plans.inputs import DEFAULT_CATEGORY
 from reviewlens.schemas import META_FEATURES
 from reviewlens import workspace
-from reviewlens.workspace import job_dir
 
 
 RANKING_COLUMNS = ["name", "stars", "review_count", "trendiness_score"]
@@ -25,20 +24,14 @@ RANKING_COLUMNS = ["name", "stars", "review_count", "trendiness_score"]
 # ---------------------------------------------------------------- meta-model
 
 
-def meta_model_path(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, data_dir, "models", "meta_model")
-
-
 def fit_and_save_meta_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Fits the meta-model on the training features of ``data_dir`` and stores it."""
-    path = meta_model_path(spark, data_dir)
-    save_model(meta_model.fit_meta_model(training_features(spark, data_dir)), path)
-    return load_model(path)
+    """Fits the meta-model on the training features of ``data_dir`` and stores it as the current copy."""
+    return store_model(spark, data_dir, "meta_model", meta_model.fit_meta_model(training_features(spark, data_dir)))
 
 
 def saved_meta_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The stored meta-model of ``data_dir`` (fitted and stored first if there is none)."""
-    return load_or_fit(meta_model_path(spark, data_dir), lambda: meta_model.fit_meta_model(training_features(spark, data_dir)))
+    return stored_model(spark, data_dir, "meta_model", lambda: meta_model.fit_meta_model(training_features(spark, data_dir)))
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +55,9 @@ def meta_model_predict(spark: SparkSession, data_dir: str, category: str = DEFAU
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the fitted meta-model at a new place, loads it back and scores with both."""
     fitted = saved_meta_model(spark, data_dir)
-    path = job_dir(spark, data_dir, "models", "meta_model_copy")
+    path = workspace.new_run_dir(spark, data_dir, "models", "meta_model_copy")
     save_model(fitted, path)
+    workspace.publish(spark, data_dir, "models", "meta_model_copy", run_path=path)
     loaded = load_model(path)
     keys = ["business_id", "line_no"]
     first = fitted.transform(training_features(spark, data_dir)).select(
@@ -122,8 +116,9 @@ def rank_category(spark: SparkSession, data_dir: str, category: str = DEFAULT_CA
         .select("business_id", "stars", "review_count", "trendiness_score")
         .checkpoint(eager=True)
     )
-    side = job_dir(spark, data_dir, "side", "score_histogram", _slug(category))
-    histogram(rescaled, "trendiness_score", 30).write.mode("overwrite").parquet(side)
+    side = workspace.new_run_dir(spark, data_dir, "side", "score_histogram", _slug(category))
+    histogram(rescaled, "trendiness_score", 30).write.parquet(side)
+    workspace.publish(spark, data_dir, "side", "score_histogram", _slug(category), run_path=side)
     named = ranking.lookup_names(rescaled, raw_business)
     order = ranking.ranking_order("trendiness_score", "stars", "review_count")
     return ranking.top_k(named, k, order).select(*RANKING_COLUMNS)
@@ -186,10 +181,6 @@ def tfidf_top_terms_per_business(spark: SparkSession, data_dir: str, k: int = 5)
     )
 
 
-def sentiment_model_path(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, data_dir, "models", "review_sentiment")
-
-
 def _fit_sentiment(spark: SparkSession, data_dir: str) -> PipelineModel:
     docs = _clean_reviews(spark, data_dir)
     vocab_rows = [r.asDict() for r in text_model.vocabulary(docs).collect()]
@@ -198,14 +189,13 @@ def _fit_sentiment(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 def saved_sentiment_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The stored sentiment forest with its vocabulary (fitted and stored first if missing)."""
-    return load_or_fit(sentiment_model_path(spark, data_dir), lambda: _fit_sentiment(spark, data_dir))
+    return stored_model(spark, data_dir, "review_sentiment", lambda: _fit_sentiment(spark, data_dir))
 
 
 def train_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits and stores the TF-IDF random forest; returns each cleaned review's predicted class."""
-    path = sentiment_model_path(spark, data_dir)
-    save_model(_fit_sentiment(spark, data_dir), path)
-    return text_model.predict_stars(load_model(path), _clean_reviews(spark, data_dir), ["review_id", "stars"])
+    model = store_model(spark, data_dir, "review_sentiment", _fit_sentiment(spark, data_dir))
+    return text_model.predict_stars(model, _clean_reviews(spark, data_dir), ["review_id", "stars"])
 
 
 def score_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,19 +208,14 @@ def score_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- clusters and regressions
 
 
-def user_clusters_path(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, data_dir, "models", "user_clusters")
-
-
 def saved_user_clusters(spark: SparkSession, data_dir: str) -> PipelineModel:
-    return load_or_fit(user_clusters_path(spark, data_dir), lambda: clustering.fit_user_clusters(inputs.users(spark, data_dir)))
+    return stored_model(spark, data_dir, "user_clusters", lambda: clustering.fit_user_clusters(inputs.users(spark, data_dir)))
 
 
 def user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits and stores three k-means user clusters; returns every user's cluster."""
-    path = user_clusters_path(spark, data_dir)
-    save_model(clustering.fit_user_clusters(inputs.users(spark, data_dir)), path)
-    return clustering.assign_clusters(load_model(path), inputs.users(spark, data_dir))
+    model = store_model(spark, data_dir, "user_clusters", clustering.fit_user_clusters(inputs.users(spark, data_dir)))
+    return clustering.assign_clusters(model, inputs.users(spark, data_dir))
 
 
 def user_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

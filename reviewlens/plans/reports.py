@@ -9,7 +9,7 @@ from reviewlens.operators.histogram import histogram
 from reviewlens.operators.partitioning import materialize
 from reviewlens.plans import inputs
 from reviewlens.plans.inputs import DEFAULT_CATEGORY
-from reviewlens.workspace import job_dir
+from reviewlens.workspace import store_table
 
 # ---------------------------------------------------------------- cleaning
 
@@ -41,9 +41,7 @@ def checkin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows that cleaning drops, with the first missing column; written as a quarantine table."""
-    out = job_dir(spark, data_dir, "quarantine", "rejected_reviews")
-    cleaning.rejected_reviews(inputs.raw(spark, data_dir, "reviews")).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return store_table(cleaning.rejected_reviews(inputs.raw(spark, data_dir, "reviews")), data_dir, "quarantine", "rejected_reviews")
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,10 +282,8 @@ def business_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews with a null or unknown business id; written as a side table."""
-    out = job_dir(spark, data_dir, "side", "orphan_reviews")
     orphans = quality.orphan_reviews(inputs.raw(spark, data_dir, "reviews"), inputs.raw(spark, data_dir, "businesses"))
-    orphans.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return store_table(orphans, data_dir, "side", "orphan_reviews")
 
 
 def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,9 @@ _OVERFLOW = "_overflow"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Store ``df`` as CSV with a header, replacing an earlier copy."""
+    """Store ``df`` as CSV with a header at a new ``path`` (an existing path is an error)."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -151,3 +151,14 @@ def test_strict_read_fails_on_malformed_business_line(spark, feed_dir):
             ingest.read_jsonl_strict(spark, feed_dir).collect()
     else:
         assert ingest.read_jsonl_strict(spark, feed_dir).count() == sum(1 for r in biz.itertuples() if r.line.strip())
+
+
+def test_reruns_publish_new_copies_without_overwriting(spark, sf001):
+    from reviewlens import workspace
+
+    first = ingest.prepare_tables(spark, sf001).collect()
+    path1 = workspace.current(spark, sf001, "prepared", "parquet")
+    second = ingest.prepare_tables(spark, sf001).collect()
+    path2 = workspace.current(spark, sf001, "prepared", "parquet")
+    assert sorted(first) == sorted(second) and path1 != path2
+    assert spark.read.parquet(f"{path1}/business").count() == spark.read.parquet(f"{path2}/business").count()

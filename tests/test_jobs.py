@@ -8,7 +8,7 @@ import pytest
 from reviewlens.operators import categories, cleaning
 from reviewlens.plans import ingest, inputs, modeling, streams
 from reviewlens.schemas import META_FEATURES
-from reviewlens.workspace import job_dir
+from reviewlens.workspace import current
 from tests.compare import assert_same_rows
 
 
@@ -17,7 +17,7 @@ def test_train_from_raw_fresh_then_reuse(spark, sf001):
     assert len(fresh) == inputs.business(spark, sf001).count()
     rmse = math.sqrt(((fresh.prediction - fresh.label) ** 2).mean())
     assert rmse <= 0.1 * fresh.label.std(ddof=0)
-    stored = job_dir(spark, sf001, "train_from_raw", "tables")
+    stored = current(spark, sf001, "train_from_raw", "tables")
     for name in ("business", "reviews", "users"):
         assert spark.read.parquet(f"{stored}/{name}").count() > 0
     reused = ingest.train_from_raw(spark, sf001, reuse=True).toPandas()
