@@ -16,9 +16,11 @@ from training and the ranking depends on its exact form):
  8-9   user means                  global user means        same
 =====  ==========================  =======================  ======================
 
-Table-wide scalars are one-row aggregates attached with a broadcast cross
-join; the per-business review statistics are one aggregation joined to the
-business records.  Any null, NaN or division by zero left in a feature is 0.
+Table-wide scalars are one-row aggregates used as scalar subqueries
+(``DataFrame.scalar``): Spark computes each once, merges subqueries over the
+same input and inlines the value, so no join is needed to attach them.  The
+per-business review statistics are one aggregation joined to the business
+records.  Any null, NaN or division by zero left in a feature is 0.
 """
 
 from pyspark.sql import DataFrame
@@ -40,11 +42,18 @@ def enrich_business(business: DataFrame, reviews: DataFrame) -> DataFrame:
     return business.join(stats, "business_id", "left")
 
 
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Adds every column of the one-row table ``one_row`` to each row of ``df`` as a scalar subquery."""
+    for name in one_row.columns:
+        df = df.withColumn(name, one_row.select(name).scalar())
+    return df
+
+
 def impute_unreviewed(enriched: DataFrame, business: DataFrame) -> DataFrame:
     """Unreviewed records get min(stars over all records) - 1; missing statistics become 0."""
     penalty = business.agg((F.min(finite_or_null("stars")) - 1.0).alias("_penalty"))
     return (
-        enriched.crossJoin(F.broadcast(penalty))
+        attach_scalars(enriched, penalty)
         .withColumn("weighted_rating", F.coalesce(F.col("weighted_rating"), F.col("_penalty")))
         .withColumn("std_dev_of_ratings", F.coalesce(F.col("std_dev_of_ratings"), F.lit(0.0)))
         .withColumn("review_text_avg_length", F.coalesce(F.col("review_text_avg_length"), F.lit(0.0)))
@@ -62,8 +71,8 @@ def relative_features(
 ) -> DataFrame:
     """Adds normalized_review_count, rating_deviation and rating_review_interaction.
 
-    ``mean_rating`` and ``max_count`` name columns that already hold the
-    table-wide scalars.
+    ``mean_rating`` and ``max_count`` name columns that hold the table-wide
+    scalars (see ``attach_scalars``).
     """
     norm = F.try_divide(F.col(count).cast("double"), F.col(max_count).cast("double"))
     dev = F.col(rating) - F.col(mean_rating)
@@ -82,7 +91,7 @@ def business_relative_features(business: DataFrame) -> DataFrame:
     scalars = business.agg(
         F.avg(finite_or_null("stars")).alias("_mean"), F.max("review_count").alias("_max")
     )
-    out = relative_features(business.crossJoin(F.broadcast(scalars)), "stars", "_mean", "_max")
+    out = relative_features(attach_scalars(business, scalars), "stars", "_mean", "_max")
     return out.select(
         "business_id", "line_no", "normalized_review_count", "rating_deviation", "rating_review_interaction"
     )
@@ -111,8 +120,7 @@ def training_features(business: DataFrame, reviews: DataFrame, users: DataFrame)
         F.avg("weighted_rating").alias("_mean"), F.max("review_count").alias("_max")
     )
     df = (
-        imputed.crossJoin(F.broadcast(scalars))
-        .crossJoin(F.broadcast(_user_means(users)))
+        attach_scalars(attach_scalars(imputed, scalars), _user_means(users))
         .withColumn("business_review_count", F.col("review_count").cast("double"))
         .withColumn("average_business_rating", F.col("weighted_rating"))
     )
@@ -130,9 +138,7 @@ def scoring_base(business: DataFrame, reviews: DataFrame, users: DataFrame) -> D
     stats = review_stats(reviews, null_text_as_zero=True)
     mean_stars = business.agg(F.avg(finite_or_null("stars")).alias("_mean"))
     return (
-        business.join(stats, "business_id", "left")
-        .crossJoin(F.broadcast(mean_stars))
-        .crossJoin(F.broadcast(_user_means(users)))
+        attach_scalars(attach_scalars(business.join(stats, "business_id", "left"), mean_stars), _user_means(users))
         .withColumn("std_dev_of_ratings", F.coalesce(F.col("std_dev_of_ratings"), F.lit(0.0)))
         .withColumn("review_text_avg_length", F.coalesce(F.col("review_text_avg_length"), F.lit(0.0)))
         .withColumn("business_review_count", F.col("review_count").cast("double"))
@@ -147,7 +153,7 @@ def scoring_features(category_records: DataFrame, extra: tuple[str, ...] = ()) -
     ``extra`` names record columns to carry along (e.g. stars for ranking).
     """
     cat_max = category_records.agg(F.max("review_count").alias("_max"))
-    df = category_records.crossJoin(F.broadcast(cat_max))
+    df = attach_scalars(category_records, cat_max)
     df = relative_features(df, "average_business_rating", "_mean", "_max")
     return _finish(df, list(extra))
 

@@ -21,7 +21,9 @@ def rescale_scores(scored: DataFrame, score: str, lo: float = 0.5, hi: float = 5
         df = scored.join(bounds, by)
     else:
         bounds = scored.agg(F.min(score).alias("_score_lo"), F.max(score).alias("_score_hi"))
-        df = scored.crossJoin(F.broadcast(bounds))
+        df = scored.withColumn("_score_lo", bounds.select("_score_lo").scalar()).withColumn(
+            "_score_hi", bounds.select("_score_hi").scalar()
+        )
     scaled = F.lit(lo) + F.try_divide((F.col(score) - F.col("_score_lo")) * F.lit(hi - lo), F.col("_score_hi") - F.col("_score_lo"))
     return df.withColumn("trendiness_score", scaled).drop("_score_lo", "_score_hi")
 

@@ -70,9 +70,9 @@ def meta_model_training_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root-mean-square training error of the meta-model next to the spread of the label."""
     model = saved_meta_model(spark, data_dir)
     scored = meta_model.predict(model, training_features(spark, data_dir), ["label"])
-    mean = scored.agg(F.avg("label").alias("_mean"))
+    mean = scored.agg(F.avg("label")).scalar()
     return (
-        scored.crossJoin(F.broadcast(mean))
+        scored.withColumn("_mean", mean)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.stddev_pop("label").alias("label_stddev"),

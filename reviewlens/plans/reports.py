@@ -324,15 +324,15 @@ def business_rating_momentum(spark: SparkSession, data_dir: str, days: int = 365
 
     The window ends at the newest cleaned review in the table; ``momentum`` is
     recent minus all-time, null when the business has no recent review.  One
-    aggregation with conditional sums; the cut-off is a broadcast one-row table.
+    aggregation with conditional sums; the cut-off is a scalar subquery.
     """
     from reviewlens.functions import parse_time, review_weight
 
     clean = inputs.reviews(spark, data_dir).withColumn("_t", parse_time("date")).withColumn("_w", review_weight("text"))
-    cutoff = clean.agg((F.max("_t") - F.make_interval(days=F.lit(days))).alias("_cutoff"))
+    cutoff = clean.agg(F.max("_t") - F.make_interval(days=F.lit(days))).scalar()
     recent = F.col("_t") > F.col("_cutoff")
     agg = (
-        clean.crossJoin(F.broadcast(cutoff))
+        clean.withColumn("_cutoff", cutoff)
         .groupBy("business_id")
         .agg(
             F.count(F.lit(1)).alias("n_reviews"),
