@@ -13,8 +13,11 @@ REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "text", "date"
 REQUIRED_FOR_RANKING = ["categories", "review_count", "stars"]
 
 
-def clean_business(raw: DataFrame) -> DataFrame:
-    """Five business columns plus the record position; null categories become 'Unknown'."""
+def clean_business(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Five business columns plus the record position; null categories become 'Unknown'.
+
+    ``keep`` names further raw columns to carry unchanged (e.g. city, state).
+    """
     return raw.select(
         "business_id",
         "name",
@@ -22,6 +25,7 @@ def clean_business(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("categories"), F.lit("Unknown")).alias("categories"),
         F.col("review_count").cast("long").alias("review_count"),
         F.col("line_no").cast("long").alias("line_no"),
+        *keep,
     )
 
 

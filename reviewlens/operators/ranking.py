@@ -58,7 +58,8 @@ def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def top_k_per_group(df: DataFrame, group: str, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group in ``order``, numbered 1..k."""
-    w = Window.partitionBy(group).orderBy(*order)
+def top_k_per_group(df: DataFrame, group, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group (one column name or a list) in ``order``, numbered 1..k."""
+    keys = [group] if isinstance(group, str) else list(group)
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("long")).filter(F.col(rank_col) <= k)

@@ -319,6 +319,22 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- added reports
 
 
+def rank_category_by_city(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY, k: int = 10) -> DataFrame:
+    """Per market (city and state of the record), the ``k`` records of a category with the best weighted rating.
+
+    Records match the category as in ``filter_category``; ratings are the
+    imputed length-weighted ratings; ties fall to stars, review count,
+    business id and line_no.  A market that holds a third of all records is
+    cut to ``k`` rows per input partition before the shuffle.
+    """
+    b = cleaning.clean_business(inputs.raw(spark, data_dir, "businesses"), keep=("city", "state"))
+    rows = cleaning.filter_category(features.imputed_business(b, inputs.reviews(spark, data_dir)), category)
+    order = ranking.ranking_order("weighted_rating", "stars", "review_count", ascending=("business_id", "line_no"))
+    return ranking.top_k_per_group(rows, ["city", "state"], k, order).select(
+        "city", "state", "rank", "business_id", "line_no", "name", "weighted_rating"
+    )
+
+
 def business_rating_momentum(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
     """Per business: all-time weighted rating against the weighted rating of the last ``days`` days.
 
