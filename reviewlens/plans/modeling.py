@@ -13,6 +13,7 @@ from reviewlens.ml import clustering, meta_model, regression, text_model
 from reviewlens.ml.persist import load_model, save_model, store_model, stored_model
 from reviewlens.operators import categories, cleaning, features, ranking
 from reviewlens.operators.histogram import histogram
+from reviewlens.operators.partitioning import materialize
 from reviewlens.plans import inputs
 from reviewlens.plans.inputs import DEFAULT_CATEGORY
 from reviewlens.schemas import META_FEATURES
@@ -107,15 +108,12 @@ def rank_category(spark: SparkSession, data_dir: str, category: str = DEFAULT_CA
     """
     raw_business = cleaning.require_columns(inputs.raw(spark, data_dir, "businesses"))
     model = saved_meta_model(spark, data_dir)
-    scored = model.transform(_scoring(spark, data_dir, category))
-    # The category's scored records feed both the side histogram and the
-    # ranking; checkpointing them in the shared folder scores them once.
-    workspace.ensure_checkpoint_dir(spark)
-    rescaled = (
-        ranking.rescale_scores(scored, "prediction")
-        .select("business_id", "stars", "review_count", "trendiness_score")
-        .checkpoint(eager=True)
+    # The category's scores feed their range, the side histogram and the
+    # ranking; storing them once in the shared folder scores them once.
+    scored = materialize(
+        model.transform(_scoring(spark, data_dir, category)).select("business_id", "stars", "review_count", "prediction")
     )
+    rescaled = ranking.rescale_scores(scored, "prediction").select("business_id", "stars", "review_count", "trendiness_score")
     side = workspace.new_run_dir(spark, data_dir, "side", "score_histogram", _slug(category))
     histogram(rescaled, "trendiness_score", 30).write.parquet(side)
     workspace.publish(spark, data_dir, "side", "score_histogram", _slug(category), run_path=side)
@@ -135,11 +133,9 @@ def rank_every_category(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     members = categories.category_members(features.scoring_base(b, r, u))
     # The scores feed both the per-category bounds and the ranking: store them
     # once in the shared folder instead of scoring twice.
-    workspace.ensure_checkpoint_dir(spark)
-    scored = (
+    scored = materialize(
         model.transform(features.scoring_features_by_category(members))
         .select("category", "business_id", "stars", "review_count", "prediction")
-        .checkpoint(eager=True)
     )
     rescaled = ranking.rescale_scores(scored, "prediction", by=["category"])
     named = ranking.lookup_names(rescaled, inputs.raw(spark, data_dir, "businesses"))
