@@ -16,6 +16,7 @@ from reviewlens.llm import (
     mixing,
     pii,
     simhash,
+    substring_dedup,
     topk_search,
     url_rules,
 )
@@ -133,3 +134,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
     found = topk_search.top_k(vectors.select("vec_id", scaled.alias("embedding")), F.col("vec_id") % 20 == 0)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 or more words that stand in several documents."""
+    return substring_dedup.repeated_passages(_table(spark, data_dir, "documents"))
