@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm import bit_table
+from reviewlens.llm.storage import stored
 
 #: Bits of the table of benchmark fingerprints: 2 ** 23 bits are 1 MB on each executor.
 TABLE_BITS = 23
@@ -206,4 +207,5 @@ def find_contamination(
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """``docs`` without the contaminated ones; rows with a null key are kept."""
     found = find_contamination(docs, benchmark, key, **options)
-    return docs.join(found.filter("contaminated").select(key).distinct(), key, "left_anti").select(*docs.columns)
+    dropped = stored(found.filter("contaminated").select(key).distinct(), "contaminated-keys")
+    return docs.join(dropped, key, "left_anti").select(*docs.columns)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from reviewlens.llm.storage import stored
+
 #: The value predicted for a text without any letter.
 UNDETERMINED = "und"
 #: The n-gram lengths, and one odd multiplier for each symbol of an n-gram.
@@ -105,7 +107,7 @@ def fit_language_model(
     key: str = "doc_id",
     text: str = "text",
     label: str = "lang",
-    rows_per_language: int = 2000,
+    rows_per_language: int = 1000,
     bits: int = 15,
     smoothing: float = 0.1,
 ) -> LanguageModel:
@@ -119,7 +121,7 @@ def fit_language_model(
     rows = rows.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
     order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
     chosen = rows.select("key", "label").withColumn("rank", F.row_number().over(order))
-    chosen = chosen.filter(F.col("rank") <= rows_per_language).select("key", "label").distinct()
+    chosen = stored(chosen.filter(F.col("rank") <= rows_per_language).select("key", "label").distinct(), "labelled-sample")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -25,6 +25,8 @@ def tempered(sizes: dict[str, float], power: float) -> dict[str, float]:
 
 
 def _lookup(factors: dict[str, float], name: str | Column) -> Column:
+    if not factors:
+        return F.lit(0.0)
     pairs = [F.lit(x) for k, v in sorted(factors.items()) for x in (k, v)]
     return F.create_map(*pairs)[F.col(name) if isinstance(name, str) else name]
 
@@ -44,8 +46,8 @@ def fit_factors(
     brings back one sum for each pair of language and topic.  Sources aim at
     ``tempered`` shares, and so do languages and topics without given shares.
     If no weighting can meet all targets (a language may occur in one source
-    only), the last of ``rounds`` rounds counts: then sources meet theirs, the
-    others come close.
+    only), fitting ends when the shares get no closer: then sources meet theirs,
+    the others come near.
     """
     cells = groups.groupBy("source", "language", "topic").agg(F.sum("tokens").alias("tokens"))
     sources = cells.groupBy("source").agg(
@@ -77,6 +79,7 @@ def fit_factors(
         target = F.pow("tokens", F.lit(power)) / total
         return sources.select("source", "cells", F.when(weighted > 0, target / weighted).otherwise(0.0).alias("factor"))
 
+    closest = float("inf")
     for _ in range(rounds if known else 0):
         seen = with_factor().select("factor", F.explode("cells").alias("c")).groupBy("c.language", "c.topic")
         sums = {(r["language"], r["topic"]): r["n"] for r in seen.agg(F.sum(F.col("factor") * F.col("c.tokens")).alias("n")).collect()}
@@ -85,8 +88,9 @@ def fit_factors(
             return sum(n * languages[x[0]] * topics[x[1]] for x, n in sums.items() if x[at] == name)
 
         off = max(abs(held(k, i) - v) for i, s in enumerate((language_shares, topic_shares)) for k, v in s.items())
-        if off < tolerance:
+        if off < tolerance or off > 0.99 * closest:
             break
+        closest = off
         for _ in range(20):
             for factors, wanted, at in ((languages, language_shares, 0), (topics, topic_shares, 1)):
                 for name, share in wanted.items():

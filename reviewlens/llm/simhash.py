@@ -202,5 +202,5 @@ def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Rows with a null key are kept, since nothing can tell them apart from their group's other rows.
     """
     groups = near_duplicate_groups(docs, key, text, **options)
-    dropped = groups.filter(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(dropped, key, "left_anti")
+    dropped = stored(groups.filter(F.col(key) != F.col("component_id")).select(key).distinct(), "near-duplicate-keys")
+    return docs.join(dropped, key, "left_anti").select(*docs.columns)
