@@ -7,7 +7,6 @@ rate to give the intended shrinkage of 0.1 per tree.  256 bins keep the
 split points fine enough for many distinct ratings.
 """
 
-import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -15,6 +14,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.partitioning import arranged
 from reviewlens.schemas import META_FEATURES
 from reviewlens.workspace import ensure_checkpoint_dir
 
@@ -23,7 +23,8 @@ DEPTH = 3
 LEARNING_RATE = 0.1
 SEED = 42
 BINS = 256
-ROWS_PER_PARTITION = 200_000
+#: Tasks of a boosting pass; raise it with the number of businesses.
+PARTITIONS = 8
 
 
 def meta_model_estimator(trees: int = TREES, depth: int = DEPTH, rate: float = LEARNING_RATE, seed: int = SEED) -> Pipeline:
@@ -44,7 +45,7 @@ def meta_model_estimator(trees: int = TREES, depth: int = DEPTH, rate: float = L
     return Pipeline(stages=[assembler, gbt])
 
 
-def fit_meta_model(features: DataFrame, label: str = "label", **params) -> PipelineModel:
+def fit_meta_model(features: DataFrame, label: str = "label", partitions: int = PARTITIONS, **params) -> PipelineModel:
     """Fits the meta-model on every row of ``features`` (the nine columns and ``label``).
 
     The feature table is checkpointed first: the boosting loop reads it a
@@ -53,12 +54,8 @@ def fit_meta_model(features: DataFrame, label: str = "label", **params) -> Pipel
     """
     spark = features.sparkSession
     ensure_checkpoint_dir(spark)
-    data = features.select(*META_FEATURES, F.col(label).alias("label")).checkpoint(eager=True)
-    # Every boosting round runs a few jobs over this table; size its partitions
-    # by row count so that small tables do not pay for many near-empty tasks.
-    wanted = max(1, math.ceil(data.count() / ROWS_PER_PARTITION))
-    if wanted < data.rdd.getNumPartitions():
-        data = data.coalesce(wanted)
+    data = features.select(*META_FEATURES, F.col(label).alias("label"))
+    data = arranged(data, partitions).checkpoint(eager=True)
     return meta_model_estimator(**params).fit(data)
 
 

@@ -9,7 +9,7 @@ Null group keys are dropped and NaN ratings count as missing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions import finite_or_null, parse_time, review_weight, text_length
+from reviewlens.functions import finite_or_null, parse_time_strict, review_weight, text_length
 
 
 def review_weights(reviews: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def user_globals(users: DataFrame) -> DataFrame:
 
 
 def _year(date):
-    return F.year(parse_time(date)).cast("long")
+    return F.year(parse_time_strict(date)).cast("long")
 
 
 def yearly_rating_trend(reviews: DataFrame, with_counts: bool = False) -> DataFrame:
@@ -114,7 +114,7 @@ def yearly_rating_trend(reviews: DataFrame, with_counts: bool = False) -> DataFr
 
 def monthly_rating_trend(reviews: DataFrame) -> DataFrame:
     """Review volume and mean stars per calendar month ('YYYY-MM')."""
-    month = F.date_format(parse_time("date"), "yyyy-MM")
+    month = F.date_format(parse_time_strict("date"), "yyyy-MM")
     return (
         reviews.withColumn("month", month)
         .filter(F.col("month").isNotNull())

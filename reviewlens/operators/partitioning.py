@@ -1,25 +1,17 @@
-"""Partitioning helpers: spreading small inputs over every core, storing reused tables once.
-
-Keeping CPU-heavy per-row stages spread over every core:
-
-A scan yields one partition per file split, so a small table stored in one
-row group arrives as a single partition and a per-row stage over it (such as
-tokenising review text, or each pass of a tree fit) would run in one task.
-On large inputs the scan already yields far more partitions than cores and
-this is a no-op.
-"""
+"""Partitioning helpers: a fixed arrangement for model inputs, and storing reused tables once."""
 
 from pyspark.sql import DataFrame
 
 from reviewlens.workspace import ensure_checkpoint_dir
 
 
-def spread(df: DataFrame, per_core: int = 1) -> DataFrame:
-    """``df`` round-robin repartitioned to at least ``per_core`` partitions per core."""
-    target = df.sparkSession.sparkContext.defaultParallelism * per_core
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def arranged(df: DataFrame, partitions: int) -> DataFrame:
+    """The rows of ``df`` in ``partitions`` partitions and an order that depend on nothing but the rows.
+
+    Tree models draw their samples partition by partition; arranged input gives
+    the same model however the table was stored or read.
+    """
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def materialize(df: DataFrame) -> DataFrame:

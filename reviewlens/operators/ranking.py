@@ -25,7 +25,8 @@ def rescale_scores(scored: DataFrame, score: str, lo: float = 0.5, hi: float = 5
             "_score_hi", bounds.select("_score_hi").scalar()
         )
     scaled = F.lit(lo) + F.try_divide((F.col(score) - F.col("_score_lo")) * F.lit(hi - lo), F.col("_score_hi") - F.col("_score_lo"))
-    return df.withColumn("trendiness_score", scaled).drop("_score_lo", "_score_hi")
+    capped = F.when(scaled.isNotNull(), F.least(scaled, F.lit(float(hi))))  # rounding can pass the upper end
+    return df.withColumn("trendiness_score", capped).drop("_score_lo", "_score_hi")
 
 
 def latest_names(raw_business: DataFrame) -> DataFrame:

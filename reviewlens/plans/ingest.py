@@ -250,22 +250,24 @@ def load_raw(spark: SparkSession, data_dir: str, raw_format: str = "parquet", qu
 def train_from_raw(spark: SparkSession, data_dir: str, reuse: bool = False, raw_format: str = "parquet") -> DataFrame:
     """Main training run: clean and store the raw tables (or reuse stored ones), fit and store the meta-model.
 
-    Stored cleaned tables are reused when ``reuse`` is set or when a previous
-    run already published them, so a restarted run picks up where it stopped;
-    with ``reuse`` and nothing stored the run fails.  Returns label and
+    Stored cleaned tables are reused when ``reuse`` is set, or when the run that
+    stored them stopped before it saved its model, so that a restart picks up
+    there; with ``reuse`` and nothing stored the run fails.  The model becomes
+    the one that ranking jobs load.  Returns label and
     stored-model prediction per cleaned business record.
     """
     tables = workspace.current(spark, data_dir, "train_from_raw", "tables")
-    if tables is None:
-        if reuse:
-            raise FileNotFoundError(f"no stored cleaned tables for {data_dir}")
+    if reuse and tables is None:
+        raise FileNotFoundError(f"no stored cleaned tables for {data_dir}")
+    if tables is None or not reuse and tables == workspace.current(spark, data_dir, "train_from_raw", "finished"):
         run = workspace.new_run_dir(spark, data_dir, "train_from_raw", "tables")
         rb, rr, ru = load_raw(spark, data_dir, raw_format, quarantine_dir=f"{run}/quarantine")
         write_cleaned(cleaning.clean_business(rb), cleaning.clean_reviews(rr), cleaning.clean_users(ru), run).collect()
         tables = workspace.publish(spark, data_dir, "train_from_raw", "tables", run_path=run)
     b, r, u = read_cleaned(spark, tables)
     feats = features.training_features(b, r, u)
-    model = store_model(spark, data_dir, "train_from_raw_meta_model", meta_model.fit_meta_model(feats))
+    model = store_model(spark, data_dir, "meta_model", meta_model.fit_meta_model(feats))
+    workspace.publish(spark, data_dir, "train_from_raw", "finished", run_path=tables)
     return meta_model.predict(model, feats, ["business_id", "line_no", "label"])
 
 

@@ -54,14 +54,15 @@ def meta_model_predict(spark: SparkSession, data_dir: str, category: str = DEFAU
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the fitted meta-model at a new place, loads it back and scores with both."""
-    fitted = saved_meta_model(spark, data_dir)
+    """Fits the meta-model, stores it, loads it back and scores with the fitted and the loaded one."""
+    feats = training_features(spark, data_dir)
+    fitted = meta_model.fit_meta_model(feats)
     path = workspace.new_run_dir(spark, data_dir, "models", "meta_model_copy")
     save_model(fitted, path)
     workspace.publish(spark, data_dir, "models", "meta_model_copy", run_path=path)
     loaded = load_model(path)
     keys = ["business_id", "line_no"]
-    first = fitted.transform(training_features(spark, data_dir)).select(
+    first = fitted.transform(feats).select(
         *keys, *META_FEATURES, F.col("prediction").alias("prediction_saved")
     )
     return loaded.transform(first).select(*keys, "prediction_saved", F.col("prediction").alias("prediction_loaded"))

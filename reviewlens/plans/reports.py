@@ -342,9 +342,9 @@ def business_rating_momentum(spark: SparkSession, data_dir: str, days: int = 365
     recent minus all-time, null when the business has no recent review.  One
     aggregation with conditional sums; the cut-off is a scalar subquery.
     """
-    from reviewlens.functions import parse_time, review_weight
+    from reviewlens.functions import parse_time_strict, review_weight
 
-    clean = inputs.reviews(spark, data_dir).withColumn("_t", parse_time("date")).withColumn("_w", review_weight("text"))
+    clean = inputs.reviews(spark, data_dir).withColumn("_t", parse_time_strict("date")).withColumn("_w", review_weight("text"))
     cutoff = clean.agg(F.max("_t") - F.make_interval(days=F.lit(days))).scalar()
     recent = F.col("_t") > F.col("_cutoff")
     agg = (

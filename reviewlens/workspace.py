@@ -13,6 +13,7 @@ stops before publishing leaves an unreferenced folder and changes nothing.
 
 import hashlib
 import os
+import re
 import tempfile
 import time
 import uuid
@@ -29,6 +30,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     key = id(spark.sparkContext)
     if key not in _LOCAL_ROOTS:
         current = spark.sparkContext.getCheckpointDir()
@@ -53,7 +56,8 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     Jobs over different inputs never share outputs: the folder name carries a
     digest of the input location.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    location = data_dir if re.match("[A-Za-z][A-Za-z0-9+.-]*:", data_dir) else os.path.abspath(data_dir)
+    tag = hashlib.sha1(location.encode("utf-8")).hexdigest()[:12]
     return "/".join([shared_root(spark), "reviewlens", tag, *parts])
 
 
