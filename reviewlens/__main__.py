@@ -12,9 +12,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import ingest, modeling, reports, streams
+from reviewlens.plans import ingest, insights, modeling, reports, streams
 
-MODULES = (reports, modeling, ingest, streams)
+MODULES = (reports, insights, modeling, ingest, streams)
 
 
 def jobs() -> dict:
@@ -34,6 +34,10 @@ def main(argv=None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--category", help="category pattern or name, for jobs that take one")
+    parser.add_argument("--literal", action="store_true", default=None, help="take the category as plain text, not as a pattern")
+    parser.add_argument("--reuse", action="store_true", default=None, help="reuse the cleaned tables of an earlier run")
+    parser.add_argument("--raw-format", choices=("parquet", "jsonl"), help="format of the raw exports, for the training run")
+    parser.add_argument("--source", help="export whose lines to read: business, review, user, checkin or tip")
     parser.add_argument("--out", help="write the result here as Parquet (the path must not exist yet)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -47,7 +51,11 @@ def main(argv=None) -> int:
     if args.job not in known or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
     fn = known[args.job]
-    kwargs = {"category": args.category} if args.category and "category" in inspect.signature(fn).parameters else {}
+    options = ("category", "literal", "reuse", "raw_format", "source")
+    kwargs = {name: value for name in options if (value := getattr(args, name)) is not None}
+    surplus = [name for name in kwargs if name not in inspect.signature(fn).parameters]
+    if surplus:
+        parser.error(f"{args.job} does not take {', '.join(surplus)}")
     spark = SparkSession.builder.appName(f"reviewlens-{args.job}").getOrCreate()
     result = fn(spark, args.data_dir, **kwargs)
     if args.out:

@@ -4,7 +4,6 @@ from reviewlens.functions.columns import (
     TIME_FORMAT,
     category_names,
     finite_or_null,
-    parse_time,
     parse_time_strict,
     review_weight,
     text_length,

@@ -38,13 +38,6 @@ def review_weight(text) -> Column:
     return F.when(n.isNull() | (n == 0), F.lit(1).cast("long")).otherwise(n)
 
 
-def parse_time(c) -> Column:
-    """Zone-less time stamp from export text; text that does not parse gives null."""
-    c = _col(c)
-    ok = F.try_to_timestamp(c, F.lit(TIME_FORMAT)).isNotNull()
-    return F.when(ok, F.to_timestamp_ntz(c, F.lit(TIME_FORMAT)))
-
-
 def parse_time_strict(c, what: str = "time") -> Column:
     """Zone-less time stamp from export text; non-null text that does not parse fails the job."""
     c = _col(c)

@@ -7,6 +7,7 @@ rate to give the intended shrinkage of 0.1 per tree.  256 bins keep the
 split points fine enough for many distinct ratings.
 """
 
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -27,8 +28,14 @@ BINS = 256
 PARTITIONS = 8
 
 
-def meta_model_estimator(trees: int = TREES, depth: int = DEPTH, rate: float = LEARNING_RATE, seed: int = SEED) -> Pipeline:
-    assembler = VectorAssembler(inputCols=META_FEATURES, outputCol="features", handleInvalid="error")
+def meta_model_estimator(
+    trees: int = TREES,
+    depth: int = DEPTH,
+    rate: float = LEARNING_RATE,
+    seed: int = SEED,
+    inputs: Sequence[str] = META_FEATURES,
+) -> Pipeline:
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features", handleInvalid="error")
     gbt = GBTRegressor(
         featuresCol="features",
         labelCol="label",

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions import parse_time, parse_time_strict
+from reviewlens.functions import parse_time_strict
 from reviewlens.operators.cleaning import checkin_count
 
 
-def _checkin_times(date):
+def checkin_times(date):
+    """The times of one check-in record; null for a null record, and an unreadable time fails the job."""
     pieces = F.transform(F.split(F.col(date), ",", -1), lambda p: F.trim(p))
     kept = F.filter(pieces, lambda p: p != "")
-    return F.transform(kept, lambda p: parse_time(p))
+    return F.transform(kept, lambda p: parse_time_strict(p, "check-in time"))
 
 
 def checkin_totals(checkins: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def checkin_totals(checkins: DataFrame) -> DataFrame:
     The earliest and latest time of each record are found inside the row
     (array min and max), so a record of thousands of times is never exploded.
     """
-    times = _checkin_times("date")
+    times = checkin_times("date")
     per_record = checkins.select(
         "business_id",
         checkin_count().alias("checkin_count"),

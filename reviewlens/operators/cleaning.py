@@ -4,6 +4,8 @@ Cleaning is a projection (and for reviews a filter) fused into the scan's
 stage; nothing is deduplicated, trimmed or reordered.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,11 +95,12 @@ def require_columns(df: DataFrame, required=REQUIRED_FOR_RANKING) -> DataFrame:
     return df
 
 
-def filter_category(business: DataFrame, category: str) -> DataFrame:
+def filter_category(business: DataFrame, category: str, literal: bool = False) -> DataFrame:
     """Records whose category list contains a match of ``category`` as a regular expression.
 
     The search is unanchored and ignores case with Unicode case folding; the
-    pattern is trimmed of outer white space first.  Null lists never match.
+    pattern is trimmed of outer white space first.  With ``literal`` the text
+    stands for itself, brackets and ``+`` included.  Null lists never match.
     """
-    pattern = "(?iu)" + category.strip()
+    pattern = "(?iu)" + (re.escape(category.strip()) if literal else category.strip())
     return business.filter(F.col("categories").isNotNull() & F.col("categories").rlike(pattern))

@@ -9,31 +9,24 @@ from reviewlens.operators.ranking import latest_records
 
 def orphan_reviews(reviews: DataFrame, business: DataFrame) -> DataFrame:
     """Review rows the business join ignores: a null business_id or an id of no business record."""
+    reason = F.when(F.col("business_id").isNull(), "null_business").otherwise("unknown_business")
     known = business.select("business_id").distinct()
-    null_ids = reviews.filter(F.col("business_id").isNull()).select(
-        "review_id", "business_id", F.lit("null_business").alias("reason")
-    )
-    unknown = (
-        reviews.filter(F.col("business_id").isNotNull())
-        .join(known, "business_id", "left_anti")
-        .select("review_id", "business_id", F.lit("unknown_business").alias("reason"))
-    )
-    return null_ids.unionByName(unknown)
+    unmatched = reviews.select("review_id", "business_id").join(known, "business_id", "left_anti")
+    return unmatched.select("review_id", "business_id", reason.alias("reason"))
 
 
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     """Review ids on two or more rows, with the number of distinct whole rows among them.
 
-    Ids are counted first (a cheap partial-aggregated count); only rows of
-    repeated ids are then grouped by their full content, which also yields
-    the row count per id.  Grouping compares
-    nulls as equal and NaN as equal to NaN.
+    Rows are told apart by a digest of all their columns, so one pass over the
+    reviews suffices and no text is shuffled.  Nulls are equal to each other
+    and differ from empty text; NaN equals NaN.
     """
-    repeated = reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
-    rows = reviews.join(repeated.select("review_id"), "review_id", "left_semi")
-    distinct_rows = rows.groupBy(*rows.columns).count()
-    return distinct_rows.groupBy("review_id").agg(
-        F.sum("count").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")
+    digest = F.sha2(F.to_json(F.struct(*reviews.columns)), 256)
+    return (
+        reviews.groupBy("review_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct(digest).alias("n_distinct_rows"))
+        .filter(F.col("n_rows") >= 2)
     )
 
 

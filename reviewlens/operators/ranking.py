@@ -9,6 +9,8 @@ third of all records never lands whole in one task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.operators.partitioning import materialize
+
 
 def rescale_scores(scored: DataFrame, score: str, lo: float = 0.5, hi: float = 5.0, by: list[str] | None = None) -> DataFrame:
     """Min-max rescale ``score`` into [lo, hi] as ``trendiness_score``.
@@ -59,6 +61,29 @@ def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def top_k_named(df: DataFrame, raw_business: DataFrame, k: int, order: list[Column]) -> DataFrame:
+    """The first ``k`` rows in ``order`` with their latest names, which are looked up after the cut."""
+    return top_k(lookup_names(top_k(df, k, order), raw_business), k, order)
+
+
+def numbered(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """All rows of ``df`` numbered from 1 in ``order``.
+
+    Rows are sorted into ranges that many tasks share; a row's number is its
+    place in its range plus the sizes of the ranges before.  Only one row per
+    range meets in a single task.  ``order`` should have no ties.
+    """
+    place = F.monotonically_increasing_id()
+    ranges = materialize(df.orderBy(*order).select("*", place.alias("_place"))).withColumn("_range", F.shiftright("_place", 33))
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    within = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (
+        ranges.join(sizes.select("_range", before.alias("_before")), "_range")
+        .select((F.col("_before") + within + 1).alias(rank_col), *df.columns)
+    )
+
+
 def top_k_per_group(df: DataFrame, group, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group (one column name or a list) in ``order``, numbered 1..k."""
     keys = [group] if isinstance(group, str) else list(group)

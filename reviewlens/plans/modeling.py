@@ -25,11 +25,6 @@ RANKING_COLUMNS = ["name", "stars", "review_count", "trendiness_score"]
 # ---------------------------------------------------------------- meta-model
 
 
-def fit_and_save_meta_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Fits the meta-model on the training features of ``data_dir`` and stores it as the current copy."""
-    return store_model(spark, data_dir, "meta_model", meta_model.fit_meta_model(training_features(spark, data_dir)))
-
-
 def saved_meta_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The stored meta-model of ``data_dir`` (fitted and stored first if there is none)."""
     return stored_model(spark, data_dir, "meta_model", lambda: meta_model.fit_meta_model(training_features(spark, data_dir)))
@@ -42,8 +37,9 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_meta_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits and stores the meta-model; returns label and stored-model prediction per record."""
-    model = fit_and_save_meta_model(spark, data_dir)
-    return meta_model.predict(model, training_features(spark, data_dir), ["business_id", "line_no", "label"])
+    feats = materialize(training_features(spark, data_dir))  # read by the fit and by the scoring
+    model = store_model(spark, data_dir, "meta_model", meta_model.fit_meta_model(feats))
+    return meta_model.predict(model, feats, ["business_id", "line_no", "label"])
 
 
 def meta_model_predict(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
@@ -118,9 +114,8 @@ def rank_category(spark: SparkSession, data_dir: str, category: str = DEFAULT_CA
     side = workspace.new_run_dir(spark, data_dir, "side", "score_histogram", _slug(category))
     histogram(rescaled, "trendiness_score", 30).write.parquet(side)
     workspace.publish(spark, data_dir, "side", "score_histogram", _slug(category), run_path=side)
-    named = ranking.lookup_names(rescaled, raw_business)
     order = ranking.ranking_order("trendiness_score", "stars", "review_count")
-    return ranking.top_k(named, k, order).select(*RANKING_COLUMNS)
+    return ranking.top_k_named(rescaled, raw_business, k, order).select(*RANKING_COLUMNS)
 
 
 def _slug(category: str) -> str:
@@ -139,9 +134,9 @@ def rank_every_category(spark: SparkSession, data_dir: str, k: int = 10) -> Data
         .select("category", "business_id", "stars", "review_count", "prediction")
     )
     rescaled = ranking.rescale_scores(scored, "prediction", by=["category"])
-    named = ranking.lookup_names(rescaled, inputs.raw(spark, data_dir, "businesses"))
     order = ranking.ranking_order("trendiness_score", "stars", "review_count")
-    return ranking.top_k_per_group(named, "category", k, order).select(
+    best = ranking.top_k_per_group(rescaled, "category", k, order)
+    return ranking.lookup_names(best, inputs.raw(spark, data_dir, "businesses")).select(
         "category", "rank", "business_id", "name", "stars", F.col("review_count").cast("long"), "trendiness_score"
     )
 

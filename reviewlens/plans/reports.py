@@ -55,9 +55,11 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, present boolean")
 
 
-def filter_category(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
-    """Cleaned business records whose category list matches ``category`` (regex, any case)."""
-    return cleaning.filter_category(inputs.business(spark, data_dir), category)
+def filter_category(
+    spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY, literal: bool = False
+) -> DataFrame:
+    """Cleaned business records whose category list matches ``category`` (regex or literal text, any case)."""
+    return cleaning.filter_category(inputs.business(spark, data_dir), category, literal)
 
 
 # ---------------------------------------------------------------- per-business statistics
@@ -162,9 +164,8 @@ def top_businesses(spark: SparkSession, data_dir: str, category: str = DEFAULT_C
     """Ten best records of a category by rescaled weighted rating, then stars, count and id."""
     raw = inputs.raw(spark, data_dir, "businesses")
     rescaled = ranking.rescale_scores(_category_scores(spark, data_dir, category), "score")
-    named = ranking.lookup_names(rescaled, raw)
     order = ranking.ranking_order("trendiness_score", "stars", "review_count")
-    return ranking.top_k(named, 10, order).select("name", "stars", "review_count", "trendiness_score")
+    return ranking.top_k_named(rescaled, raw, 10, order).select("name", "stars", "review_count", "trendiness_score")
 
 
 def score_histogram(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:

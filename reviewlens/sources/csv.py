@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_OVERFLOW = "_overflow"
+_MISFIT = "_misfit"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -48,9 +48,11 @@ def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def read_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reload text that may span lines; rows with surplus fields are skipped, short rows padded.
 
-    One extra overflow column catches the first surplus field of an over-long
-    row, which is then dropped.
+    The reader keeps the raw record of every row that does not fit the schema.
+    Such a row is over-long if commas outside quotes split it into more fields
+    than the schema has, whatever the surplus fields hold.
     """
-    wide = T.StructType(schema.fields + [T.StructField(_OVERFLOW, T.StringType())])
-    df = _reader(spark, wide, "PERMISSIVE").csv(path)
-    return df.filter(F.col(_OVERFLOW).isNull()).drop(_OVERFLOW)
+    checked = T.StructType(schema.fields + [T.StructField(_MISFIT, T.StringType())])
+    df = _reader(spark, checked, "PERMISSIVE").option("columnNameOfCorruptRecord", _MISFIT).csv(path)
+    separators = F.regexp_count(F.regexp_replace(_MISFIT, '"[^"]*"', ""), F.lit(","))
+    return df.filter(F.col(_MISFIT).isNull() | (separators < len(schema.fields))).drop(_MISFIT)
