@@ -92,3 +92,22 @@ def test_top_k_equals_sorting_all_scores(spark, monkeypatch):
         best = [i for i in np.lexsort((ids, -scores[q])) if i != q][:7]
         expected += [(q, rank + 1, i, scores[q, i]) for rank, i in enumerate(best)]
     assert sorted(map(tuple, found)) == expected
+
+
+def test_passages_are_found_when_the_first_document_holds_only_part_of_them(spark):
+    rng = random.Random(5)
+    shared = [f"s{i}" for i in range(120)]
+    rows = []
+    for key in range(150):  # made-up words around differing parts of one shared text
+        at = rng.randrange(90)
+        part = shared[at : at + rng.randrange(20, 80)]
+        rows.append((key, " ".join([f"a{key}x{i}" for i in range(30)] + part + [f"b{key}x{i}" for i in range(30)])))
+    seen, expected = set(), set()
+    for key, text in rows:
+        words = text.split()
+        stretches = {tuple(words[i : i + 50]) for i in range(len(words) - 49)}
+        if stretches & seen:
+            expected.add(key)
+        seen |= stretches
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    assert expected <= set(found["doc_id"])
