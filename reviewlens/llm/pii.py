@@ -10,6 +10,7 @@ like the values themselves.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -66,7 +67,21 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _terms_near(text: str, start: int, end: int, spans: list, reach: int) -> list[tuple[str, int, int]]:
+def _covered(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that sorted values cover together; no two stretches meet."""
+    starts, ends = [], []
+    for start, _, end in spans:
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def _terms_near(
+    text: str, start: int, end: int, covered: tuple[list[int], list[int]], reach: int
+) -> list[tuple[str, int, int]]:
     """Up to ``reach`` terms on each side of a value, within 40 characters a term and outside all values."""
     before, after = max(0, start - 40 * reach), min(len(text), end + 40 * reach)
     left = [(m[0], m.start() + before, m.end() + before) for m in _TERM.finditer(text[before:start])]
@@ -74,7 +89,13 @@ def _terms_near(text: str, start: int, end: int, spans: list, reach: int) -> lis
     right = [(m[0], m.start() + end, m.end() + end) for m in _TERM.finditer(text[end:after])]
     right = right[:-1] if after < len(text) else right
     near = left[-reach:] + right[:reach]
-    return [(t.lower(), a, b) for t, a, b in near if not any(a < e and s < b for s, _, e in spans)]
+    starts, ends = covered
+
+    def is_free(a: int, b: int) -> bool:
+        before_b = bisect_left(starts, b)
+        return not before_b or ends[before_b - 1] <= a
+
+    return [(t.lower(), a, b) for t, a, b in near if is_free(a, b)]
 
 
 def _detect(docs: DataFrame, reach: int) -> DataFrame:
@@ -85,10 +106,10 @@ def _detect(docs: DataFrame, reach: int) -> DataFrame:
             spans = [find_spans(t or "") for t in batch["text"]]
             near = []
             for text, found in zip(batch["text"], spans, strict=True):
-                rows = []
+                rows, covered = [], _covered(found)
                 for start, kind, end in found:
                     value = f"{KINDS[kind]}:{re.sub('[ ().-]', '', text[start:end]) if kind > 1 else text[start:end].lower()}"
-                    terms = _terms_near(text, start, end, found[:1000], reach)
+                    terms = _terms_near(text, start, end, covered, reach)
                     context = crc32(" ".join(t for t, _, _ in terms).encode("utf-8", "replace"))
                     rows += [{"entity": value, "term": t, "a": a, "b": b, "context": context} for t, a, b in terms]
                 near.append(rows)

@@ -75,6 +75,19 @@ def test_terms_that_reveal_a_value_are_masked(spark):
     assert {r["text"] for r in pii.mask_personal_data(copies).collect()} == {told[0].replace("+1 (803) 555-5351", "[PHONE]")}
 
 
+def test_terms_never_lie_inside_values_however_many_a_text_holds(spark):
+    # Made-up addresses; "wren" stands near the same address in every text, but only as a part of another one.
+    filler = " ".join(f"a{i}@list.example" for i in range(1100))
+    rows = [(i, f"{filler} note{i} wren.lark@post.example owl@post.example end{i}") for i in range(4)]
+    rows += [(i, f"plain words number {i}") for i in range(4, 60)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for row in found:
+        values = [s for s in row["spans"] if s["kind"] != pii.KINDS.index("term")]
+        terms = [s for s in row["spans"] if s["kind"] == pii.KINDS.index("term")]
+        assert len(values) == (1102 if row["doc_id"] < 4 else 0)
+        assert not any(t["start"] < v["end"] and v["start"] < t["end"] for t in terms for v in values)
+
+
 def test_contamination_equals_a_scan_for_every_window(spark):
     item = " ".join(f"w{i}" for i in range(40))
     items = [(1, item), (2, "Short ITEM here"), (3, None), (4, "!!"), (5, item)]
