@@ -2,7 +2,6 @@
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,19 +52,16 @@ def read_jsonl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_delivery(feed: DataFrame, out_dir: str) -> DataFrame:
     """Parses a raw delivery into one table per source plus a quarantine under a new ``out_dir``.
 
-    Every line is parsed once; the parsed lines are kept (memory, then disk)
-    while the six tables are written.  Returns (source, parsed_rows,
+    Every line is parsed once and stored under ``parsed``, from where the six
+    tables are written.  Returns (source, parsed_rows,
     rejected_lines) counted from the written tables.
     """
     spark = feed.sparkSession
-    parsed = jsonl.with_parsed(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for source in SOURCES:
-            rows = jsonl.accepted_rows(parsed.filter(F.col("source") == source), RAW_FIELDS[source])
-            rows.write.parquet(f"{out_dir}/{TABLE_OF_SOURCE[source]}")
-        jsonl.rejected_lines(parsed).write.parquet(f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
+    parsed = jsonl.store_parsed(feed, f"{out_dir}/parsed")
+    for source in SOURCES:
+        rows = jsonl.accepted_rows(parsed.filter(F.col("export") == source), RAW_FIELDS[source])
+        rows.write.parquet(f"{out_dir}/{TABLE_OF_SOURCE[source]}")
+    jsonl.rejected_lines(parsed).write.parquet(f"{out_dir}/quarantine")
     counts = None
     for source in SOURCES:
         n = spark.read.parquet(f"{out_dir}/{TABLE_OF_SOURCE[source]}").agg(F.count(F.lit(1)).alias("parsed_rows"))
