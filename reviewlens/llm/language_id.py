@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -111,17 +111,17 @@ def fit_language_model(
     bits: int = 15,
     smoothing: float = 0.1,
 ) -> LanguageModel:
-    """Fits on at most ``rows_per_language`` rows of each label, chosen by a hash of ``key``.
+    """Fits on about ``rows_per_language`` rows of each label (all, if fewer), chosen by a hash of ``key``.
 
-    Rows with a null text or label teach nothing.  The labels must be few: the
+    Each row is chosen by its own hash and its label's size, so no task ranks a label's rows.
+    Rows with a null key, text or label teach nothing.  The labels must be few: the
     model holds ``2 ** bits`` numbers for each.  Without any labelled row the
     model knows no language and predicts ``und``.
     """
-    rows = labelled.filter(F.col(text).isNotNull() & F.col(label).isNotNull())
+    rows = labelled.dropna(subset=[key, text, label])
     rows = rows.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    chosen = rows.select("key", "label").withColumn("rank", F.row_number().over(order))
-    chosen = stored(chosen.filter(F.col("rank") <= rows_per_language).select("key", "label").distinct(), "labelled-sample")
+    sizes = stored(rows.groupBy("label").agg(F.count("*").alias("n")), "label-sizes")
+    place = F.shiftrightunsigned(F.xxhash64("key"), 11) / float(1 << 53)  # in [0, 1)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -134,7 +134,7 @@ def fit_language_model(
                 found = np.flatnonzero(counts[:-1])
                 yield pd.DataFrame({"label": label_value, "bucket": found, "n": counts[found]})
 
-    sample = rows.join(chosen, ["key", "label"], "left_semi").select("label", "text")
+    sample = rows.join(sizes, "label").filter(place * F.col("n") < rows_per_language).select("label", "text")
     counted = sample.mapInPandas(count, "label string, bucket long, n long").groupBy("label", "bucket").agg(
         F.sum("n").alias("n")
     )
