@@ -14,11 +14,21 @@ from reviewlens.llm.jobs import document_topic
 from reviewlens.llm.storage import stored
 
 
+#: The posterior probability from which a predicted language counts more than a given label.
+CONFIDENT = 0.999
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no language (no text, or none with letters) and labels those without a label."""
-    predicted = language_id.predict_language(docs, language_id.fit_language_model(docs))
-    known = predicted.filter(F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drops documents without a letter, labels those without a label and corrects labels that the text clearly belies.
+
+    Without any label there is nothing to learn a language from: all documents
+    with letters stay, as ``und``.
+    """
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
+    predicted = language_id.predict_language(lettered, language_id.fit_language_model(docs))
+    sure = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= CONFIDENT)
+    label = F.when(sure, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))
+    return predicted.withColumn("lang", label).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

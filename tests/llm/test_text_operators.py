@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from reviewlens.llm import decontamination, html_extraction, language_id, pii
 
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body class="with-sidebar">
@@ -47,6 +48,15 @@ def test_language_without_labelled_rows(spark, labelled):
     assert {r["lang_pred"] for r in language_id.predict_language(labelled, model).collect()} == {"und"}
 
 
+def test_documents_stay_without_labels_and_wrong_labels_are_corrected(spark, labelled):
+    unlabelled = labelled.selectExpr("doc_id", "text", "cast(null as string) AS lang")
+    kept = corpus_pipeline.identify_language(spark, unlabelled, "")
+    assert {r["doc_id"]: r["lang"] for r in kept.collect()} == dict.fromkeys([*range(40), 91], "und")
+    wrong = labelled.union(spark.createDataFrame([(92, "der Hund und die Katze", "en"), (93, "12 %", "en")], labelled.schema))
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, wrong, "").collect()}
+    assert found[92] == found[0] == "de" and found[1] == "en" and not {90, 93} & set(found)
+
+
 # Made-up personal data.
 CASES = [
     ("mail a.b@x.example.com@y.org now", ["email:5:22"]),
