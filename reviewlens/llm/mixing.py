@@ -2,11 +2,16 @@
 
 Iterative proportional fitting finds one factor per source, language and topic
 such that the weighted tokens meet all three sets of shares at once.  A
-document's weight is the product of its factors; divided by the largest weight
-it is the probability with which the document is drawn.  The expected tokens
-of the sample so meet the targets exactly, and no document is drawn twice.
+document's weight is the product of its factors, and its probability of being
+drawn grows with it.  No document is drawn twice, so probabilities end at 1.  As
+long as none has to be cut there, the expected tokens of the sample meet the
+targets exactly.  A tiny group with a large weight would then keep the whole
+sample tiny; so the sample has a token budget, for which such groups are taken
+whole and the others drawn more often, in proportion to their weights.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,6 +104,29 @@ def fit_factors(
     return with_factor().select("source", "factor"), languages, topics
 
 
+def _scale(weights: DataFrame, budget: float) -> float:
+    """What to multiply weights by so that the probabilities, cut at 1, draw ``budget`` of the tokens, or more if none is cut.
+
+    Weights that differ by less than 0.3% count as one, so that few rows are brought back however many groups there are.
+    """
+    level = F.floor(F.log2("weight") * 256)
+    drawn = weights.filter("weight > 0").groupBy(level.alias("level")).agg(
+        F.sum("tokens").alias("tokens"), F.sum(F.col("tokens") * F.col("weight")).alias("weighted"), F.max("weight").alias("most")
+    )
+    levels = sorted(drawn.collect(), key=lambda r: -r["level"])
+    if not levels:
+        return 0.0
+    wanted = budget * sum(r["tokens"] for r in levels)
+    rest = list(accumulate(r["weighted"] for r in reversed(levels)))[::-1]
+    whole, scale = 0, 0.0
+    for row, weighted in zip(levels, rest, strict=True):
+        scale = (wanted - whole) / weighted
+        if scale * row["weighted"] <= row["tokens"]:
+            break
+        whole += row["tokens"]
+    return max(scale, 1 / levels[0]["most"])
+
+
 def mix(
     docs: DataFrame,
     topic: Column,
@@ -107,11 +135,14 @@ def mix(
     source: str = "source",
     language: str = "lang",
     seed: int = 42,
+    budget: float = 0.5,
     **options,
 ) -> DataFrame:
     """``docs`` with ``topic``, ``n_tokens``, ``weight``, ``probability`` and ``sampled`` for every row.
 
-    ``options`` go to ``fit_factors``.  A row is drawn if a number in [0, 1)
+    ``budget`` is the least share of the tokens that the sample is expected to
+    hold, not counting groups whose target is zero; it holds more where that
+    meets the targets exactly.  ``options`` go to ``fit_factors``.  A row is drawn if a number in [0, 1)
     made from its key and ``seed`` is below its probability, so a second run
     draws the same rows, and rows with the same key share their fate.  Null
     sources, languages and topics form groups of their own (``unknown``); a null
@@ -131,14 +162,14 @@ def mix(
     sources, languages, topics = fit_factors(cells, **options)
     weight = F.col("factor") * _lookup(languages, "language") * _lookup(topics, "topic") if languages else F.lit(0.0)
     weights = cells.join(sources, "source").select(
-        F.col("source").alias("_source"), F.col("language").alias("_language"), F.col("topic").alias("_topic"), weight.alias("weight")
+        F.col("source").alias("_source"), F.col("language").alias("_language"), F.col("topic").alias("_topic"), "tokens", weight.alias("weight")
     )
     weights = stored(weights, "mixing-weights")
-    most = weights.agg(F.max("weight")).first()[0] or 1.0
+    scale = _scale(weights, budget)
     chance = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) / float(1 << 53)
     rows = docs.select(*kept, *(c.alias(n) for n, c in groups.items()), tokens.alias("n_tokens"), chance.alias("_chance"))
     return (
-        rows.join(weights, ["_source", "_language", "_topic"], "left")
-        .withColumn("probability", F.col("weight") / most)
+        rows.join(weights.drop("tokens"), ["_source", "_language", "_topic"], "left")
+        .withColumn("probability", F.least(F.col("weight") * scale, F.lit(1.0)))
         .select(*kept, F.col("_topic").alias("topic"), "n_tokens", "weight", "probability", (F.col("_chance") < F.col("probability")).alias("sampled"))
     )
