@@ -1,10 +1,12 @@
 """Main text of web pages by a vote over container paths among the pages of a host.
 
-Each page names the container that holds nearly all of its running text, as a
-path of tags and generalised classes (``body/div.post-#``).  The path with most
-pages behind it wins its host, and every page of the host is then extracted
-again from the elements under that path.  A short page, whose notices may
-outweigh its article, so profits from its neighbours.
+Each page names the smallest container that holds all of its running text, once
+what surrounds the article is left out, as a path of tags and generalised
+classes (``body/div.post-#``).  The path with most pages behind it wins its
+host, and every page of the host is then extracted again from the part of the
+page in which that path lies.  A short page, whose notices may outweigh its
+article, so profits from its neighbours, and a page whose article reaches beyond
+the winning path keeps its title, lead and last sections.
 """
 
 import re
@@ -49,6 +51,9 @@ _LAYOUT_WORDS = frozenset("has no with without".split())
 #: An open element of the key is closed by a start tag of the values.
 _IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _DEPTH = 64
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A container that its author marks as the article.
+_MARKED = re.compile("(article|main)([.]|$)")
 
 
 class _Element:
@@ -79,7 +84,7 @@ def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
     path = parent.path
     if tag in _CONTAINERS and path.count("/") < _DEPTH:
         path += "/" + ".".join([tag, *sorted({re.sub(r"\d+", "#", n) for n in names if len(n) < 80})])
-    return _Element(tag, path, aside, parent.link or tag == "a")
+    return _Element(tag, path, aside, parent.link or tag == "a" and parent.tag not in _HEADINGS)
 
 
 def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
@@ -149,31 +154,39 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
 
 
 def best_container(blocks: list[tuple[str, str, int]], share: float = 0.9) -> str | None:
-    """The path of the innermost container with ``share`` of the text outside links; an article is not entered further."""
+    """The path of the smallest container with all text outside links, or of a marked article with ``share`` of it."""
     weights: Counter[str] = Counter()
+    total = 0
     for path, text, links in blocks:
+        total += len(text) - links
         names = path.split("/")[1:]
         for i in range(len(names)):
             weights["/" + "/".join(names[: i + 1])] += len(text) - links
-    if not weights:
-        return None
-    total = max(weights.values())
     held = [p for p, w in weights.items() if w >= share * total and w > 0]
     for path in sorted(held, key=lambda p: (p.count("/"), p)):
-        if re.match("(article|main)([.]|$)", path.rpartition("/")[2]):
+        if _MARKED.match(path.rpartition("/")[2]):
             return path
-    return max(held, key=lambda p: (p.count("/"), p), default=None)
+    return max((p for p in held if weights[p] == total), key=lambda p: (p.count("/"), p), default=None)
+
+
+def _part(path: str) -> str:
+    """The part of the page around a path: its marked article, else its outermost container inside the body."""
+    names = path.split("/")[1:]
+    ends = [i for i, name in enumerate(names) if _MARKED.match(name)] or [i for i, name in enumerate(names) if name.split(".")[0] != "body"]
+    return "/" + "/".join(names[: ends[0] + 1] if ends else names)
 
 
 def extract(html: str | None, host_path: str | None = None) -> str:
-    """The main text: blocks under ``host_path``, or under the page's own best container if there are none."""
+    """The main text: blocks in the part around ``host_path``, or in the page's own best container if that path is missing."""
     blocks = list(text_blocks(html or ""))
-    for path in (host_path, best_container(blocks)):
-        if path is not None:
-            found = [text for at, text, _ in blocks if at == path or at.startswith(path + "/")]
-            if found:
-                return "\n".join(found)
-    return "\n".join(text for _, text, _ in blocks)
+
+    def under(path: str) -> list[str]:
+        return [text for at, text, _ in blocks if at == path or at.startswith(path + "/")]
+
+    if host_path is not None and under(host_path):
+        return "\n".join(under(_part(host_path)))
+    own = best_container(blocks)
+    return "\n".join(text for _, text, _ in blocks) if own is None else "\n".join(under(own))
 
 
 def _host(url: str) -> F.Column:

@@ -27,6 +27,19 @@ def test_hosts_decide_where_the_article_is(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found) and len(found) == 10
 
 
+def test_articles_without_article_elements_are_whole(spark):
+    body = "<p>" + "Long body of the article. " * 40 + "</p>"
+    post = '<body><div class="post">{}<div class="entry">' + body + "</div>{}</div><div class=sidebar>Other posts</div></body>"
+    head, last = "<h1><a href='/1'>Title</a></h1>", "<section><p>Last section</p></section>"
+    pages = [post.format(head + "<p>Lead</p>", ""), post.format("", last), post.format(head, ""), *[post.format("", "")] * 4]
+    pages.append(f"<body><section>{body}</section>{last}</body>")
+    rows = [(i, "http://a.example/" if i < 7 else "http://b.example/", page) for i, page in enumerate(pages)]
+    found = html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    text = ("Long body of the article. " * 40).strip()
+    expected = [f"Title\nLead\n{text}", f"{text}\nLast section", f"Title\n{text}", *[text] * 4, f"{text}\nLast section"]
+    assert [r["text"] for r in sorted(found)] == expected
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     english, german = "the cat and the dog went to the house", "der Hund und die Katze gingen nach Hause"
