@@ -1,12 +1,13 @@
 """Personal data in texts: fixed patterns, and terms that give a protected value away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-Their values are the protected entities.  A term that stands near the same
-value again and again, but seldom elsewhere (a holder's name, say), reveals it
-even when the value itself is removed.  How much it reveals is the pointwise
+Their values are the protected entities.  A term that stands in the same texts
+as a value again and again, but seldom elsewhere (a holder's name, say), reveals
+it even when the value itself is removed.  How much it reveals is the pointwise
 mutual information of term and value over the corpus, as a share of the value's
 own information content; terms above a threshold are reported and generalised
-like the values themselves.
+like the values themselves, wherever they stand.  Copies and near copies of a
+text count as one text, so they neither make a term revealing nor hide one.
 """
 
 import re
@@ -14,11 +15,13 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
+from reviewlens.llm import bit_table, simhash
 from reviewlens.llm.storage import stored
 
 #: Kinds in the order in which spans with the same start are listed.
@@ -36,6 +39,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # What separates terms: the same class for Python and for Spark's split().
 _BETWEEN = r"""[ \t\n\x0b\f\r.,;:!?()\[\]"'<>|]+"""
 _TERM = re.compile(_BETWEEN.replace("[", "[^", 1))
+#: Bits of the table of revealing terms: 2 ** 24 bits are 2 MB on each executor.
+TABLE_BITS = 24
 
 
 def _luhn(digits: str) -> bool:
@@ -79,40 +84,29 @@ def _covered(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
     return starts, ends
 
 
-def _terms_near(
-    text: str, start: int, end: int, covered: tuple[list[int], list[int]], reach: int
-) -> list[tuple[str, int, int]]:
-    """Up to ``reach`` terms on each side of a value, within 40 characters a term and outside all values."""
-    before, after = max(0, start - 40 * reach), min(len(text), end + 40 * reach)
-    left = [(m[0], m.start() + before, m.end() + before) for m in _TERM.finditer(text[before:start])]
-    left = left[1:] if before else left  # the first may be cut
-    right = [(m[0], m.start() + end, m.end() + end) for m in _TERM.finditer(text[end:after])]
-    right = right[:-1] if after < len(text) else right
-    near = left[-reach:] + right[:reach]
-    starts, ends = covered
+def _terms(text: str) -> Iterator[tuple[str, int, int]]:
+    """Every term outside all values, in lower case, with its start and end."""
+    starts, ends = _covered(find_spans(text))
+    for m in _TERM.finditer(text):
+        before_end = bisect_left(starts, m.end())
+        if not before_end or ends[before_end - 1] <= m.start():
+            yield m[0].lower(), m.start(), m.end()
 
-    def is_free(a: int, b: int) -> bool:
-        before_b = bisect_left(starts, b)
-        return not before_b or ends[before_b - 1] <= a
 
-    return [(t.lower(), a, b) for t, a, b in near if is_free(a, b)]
+def _distinct_terms(texts: pd.Series) -> pd.Series:
+    return pd.Series([sorted({t for t, _, _ in _terms(text or "")}) for text in texts], dtype=object)
 
 
-def _detect(docs: DataFrame, reach: int) -> DataFrame:
-    """Per row of ``(key, digest, text)``: spans as ``kind``, ``start``, ``end`` lists, and the terms near each value."""
+def _detect(docs: DataFrame) -> DataFrame:
+    """Per row of ``(key, digest, text)``: spans as ``kind``, ``start``, ``end`` lists, and the different values."""
+
+    def value(text: str, start: int, kind: int, end: int) -> str:
+        found = text[start:end]
+        return f"{KINDS[kind]}:{re.sub('[ ().-]', '', found) if kind > 1 else found.lower()}"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             spans = [find_spans(t or "") for t in batch["text"]]
-            near = []
-            for text, found in zip(batch["text"], spans, strict=True):
-                rows, covered = [], _covered(found)
-                for start, kind, end in found:
-                    value = f"{KINDS[kind]}:{re.sub('[ ().-]', '', text[start:end]) if kind > 1 else text[start:end].lower()}"
-                    terms = _terms_near(text, start, end, covered, reach)
-                    context = crc32(" ".join(t for t, _, _ in terms).encode("utf-8", "replace"))
-                    rows += [{"entity": value, "term": t, "a": a, "b": b, "context": context} for t, a, b in terms]
-                near.append(rows)
             yield pd.DataFrame(
                 {
                     "key": batch["key"],
@@ -120,67 +114,99 @@ def _detect(docs: DataFrame, reach: int) -> DataFrame:
                     "starts": [[s[0] for s in x] for x in spans],
                     "kinds": [[s[1] for s in x] for x in spans],
                     "ends": [[s[2] for s in x] for x in spans],
-                    "near": near,
+                    "entities": [sorted({value(t, *s) for s in x}) for t, x in zip(batch["text"], spans, strict=True)],
                 }
             )
 
     return docs.mapInPandas(
-        run,
-        "key long, digest long, starts array<int>, kinds array<int>, ends array<int>, "
-        "near array<struct<entity: string, term: string, a: int, b: int, context: long>>",
+        run, "key long, digest long, starts array<int>, kinds array<int>, ends array<int>, entities array<string>"
     )
 
 
-def _revealing_terms(
-    docs: DataFrame, near: DataFrame, least_contexts: int, threshold: float
-) -> DataFrame:
-    """``(entity, term)`` for terms that disclose an entity.
-
-    A pair must occur in ``least_contexts`` different contexts, and these must be
-    at least half as many as its documents, so that copies of one text prove nothing.
-    """
-    pairs = near.groupBy("entity", "term").agg(
-        F.countDistinct("key", "digest").alias("together"), F.countDistinct("context").alias("contexts")
+def _revealing_terms(docs: DataFrame, found: DataFrame, least_texts: int, threshold: float) -> DataFrame | None:
+    """``term`` for terms that disclose a value with which they share ``least_texts`` texts; None if no value is in so many."""
+    values = found.select("digest", F.explode("entities").alias("entity")).distinct()
+    repeated = values.groupBy("entity").agg(F.count("*").alias("n")).filter(F.col("n") >= least_texts)
+    values = stored(values.join(repeated.select("entity"), "entity"), "repeated-values")
+    if values.isEmpty():
+        return None
+    holders = docs.join(values.select("digest").distinct(), "digest", "left_semi").select("digest", "text")
+    holders = stored(holders.dropDuplicates(["digest"]), "texts-with-repeated-values")
+    groups = simhash.near_duplicate_groups(holders, "digest").select("digest", F.col("component_id").alias("group"))
+    groups = stored(groups, "copied-texts")
+
+    # Every row weighs its share of its group of copies, so that each group counts once.
+    rows = found.groupBy("digest").agg(F.count("*").alias("n")).join(groups, "digest", "left")
+    rows = stored(rows.withColumn("group", F.coalesce("group", "digest")), "text-groups")
+    sizes = rows.groupBy("group").agg(F.sum("n").alias("rows"))
+    total = float(sizes.count())
+    copied = stored(rows.join(sizes.filter("rows > 1"), "group").select("digest", (1 / F.col("rows")).alias("share")), "copy-shares")
+
+    of_entity = values.join(groups, "digest").groupBy("entity").agg(F.countDistinct("group").alias("with_entity"))
+    of_entity = stored(of_entity.filter((F.col("with_entity") >= least_texts) & (F.col("with_entity") < total)), "value-counts")
+    own = holders.select("digest", F.explode(F.pandas_udf(_distinct_terms, ArrayType(StringType()))("text")).alias("term"))
+    own = stored(own.join(groups, "digest"), "terms-beside-values")
+    wanted = own.groupBy("term").agg(F.countDistinct("group").alias("n")).filter(F.col("n") >= least_texts).select("term")
+    wanted = stored(wanted, "repeated-terms")
+    words = docs.join(copied, "digest", "left").select(
+        F.coalesce("share", F.lit(1.0)).alias("share"), F.explode(F.array_distinct(F.split(F.lower("text"), _BETWEEN))).alias("term")
     )
-    pairs = stored(
-        pairs.filter((F.col("contexts") >= least_contexts) & (F.col("contexts") * 2 >= F.col("together"))), "term-pairs"
+    of_term = stored(words.join(wanted, "term").groupBy("term").agg(F.sum("share").alias("with_term")), "term-counts")
+
+    # A term in more texts than this cannot reveal the value, even if it stands in all of the value's texts.
+    most = F.col("with_entity") * F.pow(total / F.col("with_entity"), F.lit(1 - threshold)) * 1.000001
+    beside = own.join(of_term, "term").join(values.join(of_entity, "entity"), "digest").filter(F.col("with_term") <= most)
+    pairs = beside.groupBy("entity", "term").agg(
+        F.countDistinct("group").alias("together"), F.first("with_term").alias("with_term"), F.first("with_entity").alias("with_entity")
     )
-    if pairs.isEmpty():
-        return pairs.select("entity", "term")
-    words = docs.select("key", "digest", F.explode(F.split(F.lower("text"), _BETWEEN)).alias("term"))
-    wanted = pairs.select("term").distinct()
-    of_term = words.join(wanted, "term").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
-    known = pairs.select("entity").distinct()
-    of_entity = near.join(known, "entity").groupBy("entity").agg(F.countDistinct("key", "digest").alias("with_entity"))
-    total = F.lit(float(docs.count()))
     content = F.log(total / F.col("with_entity"))
     information = F.log(F.col("together") * total / (F.col("with_term") * F.col("with_entity")))
-    joined = pairs.join(of_term, "term").join(of_entity, "entity")
-    return joined.filter((content > 0) & (information >= threshold * content)).select("entity", "term")
+    revealing = pairs.filter((F.col("together") >= least_texts) & (information >= threshold * content))
+    return stored(revealing.select("term").distinct(), "revealing-terms")
+
+
+def _places(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(key, digest, extra)``: where any of ``terms`` stands outside values, for every text that holds one."""
+    table = bit_table.build(terms.select(F.shiftleft(F.crc32("term"), 32).alias("hash")), "hash", TABLE_BITS)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for key, digest, text in zip(batch["key"].astype(object), batch["digest"], batch["text"], strict=True):
+                found = list(_terms(text or ""))
+                hashes = np.array([crc32(t.encode("utf-8", "replace")) for t, _, _ in found], dtype=np.uint64) << np.uint64(32)
+                out += [(key, digest, *found[i]) for i in np.flatnonzero(bit_table.holds(shared.value, hashes))]
+            places = pd.DataFrame(out, columns=["key", "digest", "term", "start", "end"])
+            yield places.assign(key=places["key"].astype("Int64"))
+
+    places = docs.select("key", "digest", "text").mapInPandas(run, "key long, digest long, term string, start int, end int")
+    term = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")
+    return places.join(terms, "term").groupBy("key", "digest").agg(F.collect_set(term).alias("extra"))
 
 
 def find_personal_data(
     docs: DataFrame,
     key: str = "doc_id",
     text: str = "text",
-    reach: int = 5,
-    least_contexts: int = 3,
+    least_texts: int = 3,
     threshold: float = 0.9,
 ) -> DataFrame:
     """``key``, ``digest`` and ``spans`` (``start``, ``kind``, ``end``; sorted) for every row of ``docs``.
 
     Offsets count code points, ends are exclusive, ``kind`` is a position in
     ``KINDS``.  ``digest`` is the XXH64 of the text and tells rows with the
-    same key apart.  Terms are looked for within ``reach`` words of a value; one
-    is reported where it stands near a value that it discloses.  A null text is
+    same key apart.  A term that discloses a value, and shares ``least_texts``
+    or more different texts with it, is reported wherever it stands.  A null text is
     empty.  Repeated rows keep their own result rows.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
-    found = stored(_detect(rows, reach), "personal-data")
-    near = found.select("key", "digest", F.explode("near").alias("n")).select("key", "digest", "n.*")
-    revealing = _revealing_terms(rows, near, least_contexts, threshold)
-    term = F.struct(F.col("a").alias("start"), F.lit(KINDS.index("term")).alias("kind"), F.col("b").alias("end"))
-    extra = near.join(revealing, ["entity", "term"]).groupBy("key", "digest").agg(F.collect_set(term).alias("extra"))
+    found = stored(_detect(rows), "personal-data")
+    revealing = _revealing_terms(rows, found, least_texts, threshold)
+    if revealing is None or revealing.isEmpty():
+        extra = found.limit(0).select("key", "digest", F.expr("cast(null as array<struct<start: int, kind: int, end: int>>)").alias("extra"))
+    else:
+        extra = _places(rows, revealing)
     base = F.arrays_zip(F.col("starts").alias("start"), F.col("kinds").alias("kind"), F.col("ends").alias("end"))
     same = F.col("f.key").eqNullSafe(F.col("e.key")) & (F.col("f.digest") == F.col("e.digest"))
     return (
@@ -213,7 +239,7 @@ def _masked(text: pd.Series, spans: pd.Series) -> pd.Series:
 def mask_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with every value and revealing term replaced by its kind's placeholder; all rows stay.
 
-    The fixed patterns are matched again while masking, so that only the few
+    The fixed patterns are matched again while masking, so that only the
     documents with revealing terms have to be joined.
     """
     spans = find_personal_data(docs, key, text, **options)

@@ -98,6 +98,22 @@ def test_terms_that_reveal_a_value_are_masked(spark):
     assert {r["text"] for r in pii.mask_personal_data(copies).collect()} == {told[0].replace("+1 (803) 555-5351", "[PHONE]")}
 
 
+def test_revealing_terms_are_found_among_copies_in_signatures_and_far_from_the_value(spark):
+    # Made-up letters: a name in the greeting, an address at the end, and a signature line that never changes.
+    def words(i, n):
+        return " ".join(f"w{i}x{j}" for j in range(n))
+
+    letters = [f"Dear Quillfeather {words(i, 30)} wren@post.example" for i in range(5)]
+    signed = [f"{words(i, 40)} Yours Larkspur of Elmhollow +1 (803) 555-5351" for i in range(100, 130)]
+    others = [f"Dear all Yours of {words(i, 20)}" for i in range(200, 400)]
+    texts = [*letters, *[letters[0]] * 20, *signed, *others, "Quillfeather was seen"]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "Larkspur")], "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in pii.mask_personal_data(docs).collect()}
+    assert [masked[i] for i in range(5)] == [f"Dear [TERM] {words(i, 30)} [EMAIL]" for i in range(5)]
+    assert masked[24] == masked[0] and masked[25] == f"{words(100, 40)} Yours [TERM] of [TERM] [PHONE]"
+    assert masked[55] == texts[55] and masked[len(texts) - 1] == "[TERM] was seen" and masked[None] == "[TERM]"
+
+
 def test_terms_never_lie_inside_values_however_many_a_text_holds(spark):
     # Made-up addresses; "wren" stands near the same address in every text, but only as a part of another one.
     filler = " ".join(f"a{i}@list.example" for i in range(1100))
