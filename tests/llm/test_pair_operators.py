@@ -77,6 +77,16 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
     assert spans[4, 3]["end"] - spans[4, 3]["start"] == 120 and 0.8 <= spans[4, 3]["similarity"] < 1
 
 
+def test_a_changed_word_anywhere_leaves_a_passage_whole():
+    words = [f"w{i}" for i in range(60)]
+    for changed in range(60):
+        edited = [*words[:changed], "changed", *words[changed + 1 :]]
+        texts = [" ".join([f"{x}{i}" for i in range(30)] + w + [f"{x}{i}" for i in range(30, 60)]) for x, w in (("a", words), ("b", edited))]
+        own, other = (substring_dedup.shingles(t.encode()) for t in texts)
+        for center in np.flatnonzero(np.isin(own, other)).tolist():
+            assert substring_dedup.shared_passages(own, other, [center], 46, 0.8), (changed, center)
+
+
 def test_top_k_equals_sorting_all_scores(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "BLOCK_ROWS", 150)
     monkeypatch.setattr(topk_search, "_LEAF", 8)
