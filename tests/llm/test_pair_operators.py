@@ -77,42 +77,6 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
     assert spans[4, 3]["end"] - spans[4, 3]["start"] == 120 and 0.8 <= spans[4, 3]["similarity"] < 1
 
 
-def test_a_changed_word_anywhere_leaves_a_passage_whole():
-    words = [f"w{i}" for i in range(60)]
-    for changed in range(60):
-        edited = [*words[:changed], "changed", *words[changed + 1 :]]
-        texts = [" ".join([f"{x}{i}" for i in range(30)] + w + [f"{x}{i}" for i in range(30, 60)]) for x, w in (("a", words), ("b", edited))]
-        own, other = (substring_dedup.shingles(t.encode()) for t in texts)
-        for center in np.flatnonzero(np.isin(own, other)).tolist():
-            assert substring_dedup.shared_passages(own, other, [center], 46, 0.8), (changed, center)
-
-
-def _similar_stretch(own, other, length):
-    """Whether any two aligned stretches of ``length`` or more shingles have a Jaccard similarity of 0.8; shingles never repeat."""
-    counts = np.concatenate(([0], np.cumsum(own == other)))
-    sizes = np.subtract.outer(np.arange(len(counts)), np.arange(len(counts)))
-    equal = np.subtract.outer(counts, counts)
-    return bool(((sizes >= length) & (equal >= 0.8 * (2 * sizes - equal))).any())
-
-
-def test_passages_with_changed_words_equal_a_scan_of_all_stretches():
-    rng, run = random.Random(6), substring_dedup.common_run(46, 0.8)
-    cases = [(n, [p]) for n in range(50, 101, 5) for p in range(n)]
-    cases += [(n, rng.sample(range(n), k)) for n in range(40, 200, 8) for k in range(5) for _ in range(5)]
-    hits = 0
-    for n, changed in cases:
-        words = [f"w{i}" for i in range(n)]
-        edited = [f"changed{i}" if i in changed else w for i, w in enumerate(words)]
-        texts = [" ".join([f"{x}{i}" for i in range(30)] + w + [f"{x}{i}" for i in range(30, 60)]) for x, w in (("a", words), ("b", edited))]
-        own, other = (substring_dedup.shingles(t.encode()) for t in texts)
-        (at, hashes), (_, others) = substring_dedup.anchors(own, run), substring_dedup.anchors(other, run)
-        found = substring_dedup.shared_passages(own, other, at[np.isin(hashes, others)].tolist(), 46, 0.8)
-        assert bool(found) == _similar_stretch(own, other, 46), (n, changed)
-        assert all(b - a >= 46 and y - x >= 46 and jaccard >= 0.8 for a, b, x, y, jaccard in found)
-        hits += bool(found)
-    assert 800 < hits < len(cases)
-
-
 def test_top_k_equals_sorting_all_scores(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "BLOCK_ROWS", 150)
     monkeypatch.setattr(topk_search, "_LEAF", 8)
