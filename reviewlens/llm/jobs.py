@@ -5,6 +5,8 @@ table per name (``documents``, ``pages``, ``embeddings``, ``benchmark``,
 ``conversations``), works on the whole table and returns its whole result.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ from reviewlens.llm import (
     html_extraction,
     language_id,
     mixing,
+    packing,
     pii,
     simhash,
     substring_dedup,
     topk_search,
     url_rules,
+    whitening,
 )
 
 
@@ -139,3 +143,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 or more words that stand in several documents."""
     return substring_dedup.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """The place of every document in sequences of 4096 tokens.
+
+    ``tokenizer`` is the path of the tokenizer's definition; by default the
+    lower-case word model in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        packed = packing.pack_documents(_table(spark, data_dir, "documents"), file.read())
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the four main directions, on numbers rounded down to 1/256."""
+    vectors = _table(spark, data_dir, "embeddings").filter(topk_search.is_finite(F.col("embedding")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    found = whitening.whiten(vectors.select("vec_id", scaled.alias("embedding")))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
