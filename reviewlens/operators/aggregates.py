@@ -6,7 +6,7 @@ reviews costs one partial row per input partition, not a hot reducer.
 Null group keys are dropped and NaN ratings count as missing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import finite_or_null, parse_time_strict, review_weight, text_length
@@ -44,6 +44,12 @@ def weighted_rating(reviews: DataFrame) -> DataFrame:
     )
 
 
+def weighted_rating_of(chosen: str) -> Column:
+    """The length-weighted mean stars of a group's rows where ``chosen`` is true, as an aggregate; null if there are none."""
+    weight = F.when(F.col(chosen), review_weight("text"))
+    return F.sum(weight * F.col("stars")) / F.sum(weight)
+
+
 def review_stats(reviews: DataFrame, null_text_as_zero: bool = False) -> DataFrame:
     """Sample standard deviation of stars and mean text length per business.
 

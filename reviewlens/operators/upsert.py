@@ -39,17 +39,3 @@ def replace_by_key(stored: DataFrame, incoming: DataFrame, key: str, columns: li
     latest = latest_by_key(incoming.filter(F.col(key).isNotNull()), key, ["line_no"], columns)
     kept = stored.join(latest.select(key), key, "left_anti")
     return kept.select(*columns).unionByName(latest.select(*columns))
-
-
-def merge_versions(current: DataFrame, incoming: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Next version of a table that keeps ``line_no`` and ``from_feed``: incoming rows are newest.
-
-    ``current`` has ``columns``, ``line_no`` and ``from_feed``; ``incoming`` has
-    ``columns`` and ``line_no``.  The incoming row with the highest line_no
-    replaces a key's current row whole.
-    """
-    others = [c for c in columns if c != key]
-    latest = latest_by_key(incoming.filter(F.col(key).isNotNull()), key, ["line_no"], [*others, "line_no"])
-    latest = latest.withColumn("from_feed", F.lit(True))
-    kept = current.join(latest.select(key), key, "left_anti")
-    return kept.select(key, *others, "line_no", "from_feed").unionByName(latest.select(key, *others, "line_no", "from_feed"))

@@ -9,7 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.ml import clustering, meta_model, regression, text_model
+from reviewlens.functions import parse_time_strict
+from reviewlens.ml import clustering, meta_model, recommend, regression, text_model
 from reviewlens.ml.persist import load_model, save_model, store_model, stored_model
 from reviewlens.operators import categories, cleaning, features, ranking
 from reviewlens.operators.histogram import histogram
@@ -173,20 +174,19 @@ def tfidf_top_terms_per_business(spark: SparkSession, data_dir: str, k: int = 5)
     )
 
 
-def _fit_sentiment(spark: SparkSession, data_dir: str) -> PipelineModel:
-    docs = _clean_reviews(spark, data_dir)
+def _fit_sentiment(docs: DataFrame) -> PipelineModel:
     vocab_rows = [r.asDict() for r in text_model.vocabulary(docs).collect()]
     return text_model.fit_sentiment_model(docs, vocab_rows)
 
 
 def saved_sentiment_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The stored sentiment forest with its vocabulary (fitted and stored first if missing)."""
-    return stored_model(spark, data_dir, "review_sentiment", lambda: _fit_sentiment(spark, data_dir))
+    return stored_model(spark, data_dir, "review_sentiment", lambda: _fit_sentiment(_clean_reviews(spark, data_dir)))
 
 
 def train_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits and stores the TF-IDF random forest; returns each cleaned review's predicted class."""
-    model = store_model(spark, data_dir, "review_sentiment", _fit_sentiment(spark, data_dir))
+    model = store_model(spark, data_dir, "review_sentiment", _fit_sentiment(_clean_reviews(spark, data_dir)))
     return text_model.predict_stars(model, _clean_reviews(spark, data_dir), ["review_id", "stars"])
 
 
@@ -197,6 +197,35 @@ def score_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_model.predict_stars(model, tips, ["user_id", "business_id", "text"])
 
 
+def evaluate_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sentiment model classes later reviews that it has not seen, per star value and predicted class.
+
+    Held out are the reviews of the last full year (the one before the newest
+    review's) and later; vocabulary, term weights and forest come from the
+    reviews before.  Without earlier reviews there is no model and no row.
+    """
+    docs = _clean_reviews(spark, data_dir).withColumn("year", F.year(parse_time_strict("date")))
+    newest = docs.agg(F.max("year")).first()[0]
+    earlier, later = docs.filter(F.col("year") < F.lit(newest) - 1), docs.filter(F.col("year") >= F.lit(newest) - 1)
+    if earlier.isEmpty():
+        return spark.createDataFrame([], "stars double, predicted_stars double, n long, n_actual long")
+    scored = text_model.predict_stars(_fit_sentiment(earlier), later, ["stars"])
+    return text_model.confusion(scored, earlier)
+
+
+# ---------------------------------------------------------------- recommendations
+
+
+def recommend_businesses(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY, k: int = 10) -> DataFrame:
+    """For every reviewer, the ``k`` businesses of a category they would probably rate highest and have not rated yet.
+
+    The model learns from all ratings, those of other categories included.
+    """
+    ratings = materialize(recommend.mean_ratings(inputs.reviews(spark, data_dir)))
+    members = cleaning.filter_category(inputs.business(spark, data_dir), category)
+    return recommend.recommend(recommend.fit_recommender(ratings), ratings, members, k)
+
+
 # ---------------------------------------------------------------- clusters and regressions
 
 

@@ -50,9 +50,12 @@ def read_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType) -> D
 
     The reader keeps the raw record of every row that does not fit the schema.
     Such a row is over-long if commas outside quotes split it into more fields
-    than the schema has, whatever the surplus fields hold.
+    than the schema has, whatever the surplus fields hold.  Spark refuses to
+    read raw records alone, so the filter looks at the first column too; counts
+    and single columns then skip the same rows as full reads.
     """
     checked = T.StructType(schema.fields + [T.StructField(_MISFIT, T.StringType())])
     df = _reader(spark, checked, "PERMISSIVE").option("columnNameOfCorruptRecord", _MISFIT).csv(path)
     separators = F.regexp_count(F.regexp_replace(_MISFIT, '"[^"]*"', ""), F.lit(","))
-    return df.filter(F.col(_MISFIT).isNull() | (separators < len(schema.fields))).drop(_MISFIT)
+    read_with_a_column = F.length(F.concat_ws("", F.col(schema.fieldNames()[0]).cast("string"))) >= 0
+    return df.filter(read_with_a_column & (F.col(_MISFIT).isNull() | (separators < len(schema.fields)))).drop(_MISFIT)

@@ -20,6 +20,9 @@ def test_tolerant_csv_skips_every_over_long_row(spark, tmp_path):
     schema = spark.createDataFrame([], "a int, b string, c string").schema
     rows = {tuple(r) for r in read_csv_tolerant(spark, str(tmp_path / "rows.csv"), schema).collect()}
     assert rows == {(1, "x", "y"), (4, "x", None), (5, 'x, "q", x', "y"), (6, "two\nlines", "y")}
+    again = read_csv_tolerant(spark, str(tmp_path / "rows.csv"), schema)
+    assert again.count() == 4
+    assert sorted(r["b"] for r in again.select("b").collect()) == sorted(r[1] for r in rows)
 
 
 def test_json_lines_are_parsed_once_and_repeated_keys_keep_the_last_value(spark, tmp_path):
