@@ -61,9 +61,20 @@ def impute_unreviewed(enriched: DataFrame, business: DataFrame) -> DataFrame:
     )
 
 
-def imputed_business(business: DataFrame, reviews: DataFrame) -> DataFrame:
-    """enrich_business followed by impute_unreviewed."""
-    return impute_unreviewed(enrich_business(business, reviews), business)
+def reviews_of(reviews: DataFrame, records: DataFrame) -> DataFrame:
+    """The reviews of the businesses in ``records``; the others leave before anything is grouped."""
+    return reviews.join(records.select("business_id"), "business_id", "left_semi")
+
+
+def imputed_business(business: DataFrame, reviews: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """enrich_business followed by impute_unreviewed.
+
+    ``records`` picks some of the ``business`` records; only their reviews are
+    grouped, while the penalty still comes from all records.
+    """
+    if records is None:
+        return impute_unreviewed(enrich_business(business, reviews), business)
+    return impute_unreviewed(enrich_business(records, reviews_of(reviews, records)), business)
 
 
 def relative_features(
@@ -129,16 +140,22 @@ def training_features(business: DataFrame, reviews: DataFrame, users: DataFrame)
     return _finish(df, ["label"])
 
 
-def scoring_base(business: DataFrame, reviews: DataFrame, users: DataFrame) -> DataFrame:
+def scoring_base(
+    business: DataFrame, reviews: DataFrame, users: DataFrame, records: DataFrame | None = None
+) -> DataFrame:
     """Per-record inputs of the scoring features that do not depend on the category.
 
     Review statistics count null text as length 0 and are 0 for a business
-    without reviews; the star mean is taken over all records.
+    without reviews; the star mean is taken over all records.  ``records``
+    picks some of the ``business`` records; only their reviews are grouped.
     """
+    if records is not None:
+        reviews = reviews_of(reviews, records)
     stats = review_stats(reviews, null_text_as_zero=True)
     mean_stars = business.agg(F.avg(finite_or_null("stars")).alias("_mean"))
+    described = business if records is None else records
     return (
-        attach_scalars(attach_scalars(business.join(stats, "business_id", "left"), mean_stars), _user_means(users))
+        attach_scalars(attach_scalars(described.join(stats, "business_id", "left"), mean_stars), _user_means(users))
         .withColumn("std_dev_of_ratings", F.coalesce(F.col("std_dev_of_ratings"), F.lit(0.0)))
         .withColumn("review_text_avg_length", F.coalesce(F.col("review_text_avg_length"), F.lit(0.0)))
         .withColumn("business_review_count", F.col("review_count").cast("double"))

@@ -223,12 +223,24 @@ def csv_roundtrip_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- end-to-end training
 
 
+def chosen_rows(parsed: DataFrame, source: str) -> DataFrame:
+    """The accepted lines of one export, cut to the fields that cleaning keeps.
+
+    A field that occurs in no accepted line fails the run: it was renamed or
+    left out, and nulls in its place would go unnoticed.
+    """
+    cleaned = {"business": CLEAN_BUSINESS, "review": CLEAN_REVIEWS, "user": CLEAN_USERS}[source]
+    fields = [c for c in cleaned.fieldNames() if c != "line_no"]
+    return jsonl.accepted_rows(parsed, jsonl.chosen_fields(parsed, RAW_FIELDS[source], fields))
+
+
 def load_raw(spark: SparkSession, data_dir: str, raw_format: str = "parquet", quarantine_dir: str | None = None):
     """Raw business, review and user records.
 
     ``parquet`` reads the stored exports; ``jsonl`` reads JSON Lines exports
     (``business.json``, ``review.json``, ``user.json``), rejects unparsable
-    lines and writes them to ``quarantine_dir``.
+    lines and writes them to ``quarantine_dir``; a needed field that occurs in
+    no line fails the run.
     """
     if raw_format == "parquet":
         return tuple(inputs.raw(spark, data_dir, n) for n in ("businesses", "reviews", "users"))
@@ -236,10 +248,12 @@ def load_raw(spark: SparkSession, data_dir: str, raw_format: str = "parquet", qu
     for source, name in (("business", "businesses"), ("review", "reviews"), ("user", "users")):
         lines = spark.read.text(f"{data_dir}/{source}.json").withColumnRenamed("value", "line")
         lines = lines.withColumn("line_no", F.monotonically_increasing_id() + 1)
-        parsed = jsonl.with_parsed(lines)
         if quarantine_dir:
+            parsed = jsonl.store_parsed(lines.withColumn("source", F.lit(source)), f"{quarantine_dir}/parsed/{source}")
             jsonl.rejected_lines(parsed, keep=("line_no", "line")).write.parquet(f"{quarantine_dir}/{source}")
-        tables.append(jsonl.accepted_rows(parsed, RAW_FIELDS[source]))
+        else:
+            parsed = jsonl.with_parsed(lines)
+        tables.append(chosen_rows(parsed, source))
     return tuple(tables)
 
 

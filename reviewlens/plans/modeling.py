@@ -15,9 +15,10 @@ from reviewlens.ml.persist import load_model, save_model, store_model, stored_mo
 from reviewlens.operators import categories, cleaning, features, ranking
 from reviewlens.operators.histogram import histogram
 from reviewlens.operators.partitioning import materialize
-from reviewlens.plans import inputs
+from reviewlens.plans import ingest, inputs
 from reviewlens.plans.inputs import DEFAULT_CATEGORY
 from reviewlens.schemas import META_FEATURES
+from reviewlens.sources import jsonl
 from reviewlens import workspace
 
 
@@ -92,8 +93,8 @@ def meta_model_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scoring(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
     b, r, u = inputs.cleaned(spark, data_dir)
-    base = features.scoring_base(b, r, u)
-    return features.scoring_features(cleaning.filter_category(base, category), extra=("stars", "review_count"))
+    base = features.scoring_base(b, r, u, cleaning.filter_category(b, category))
+    return features.scoring_features(base, extra=("stars", "review_count"))
 
 
 def rank_category(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY, k: int = 10) -> DataFrame:
@@ -119,6 +120,41 @@ def rank_category(spark: SparkSession, data_dir: str, category: str = DEFAULT_CA
     return ranking.top_k_named(rescaled, raw_business, k, order).select(*RANKING_COLUMNS)
 
 
+def store_delivered_tables(spark: SparkSession, data_dir: str) -> str:
+    """Cleans the business, review and user lines of the raw delivery and stores them; returns where."""
+    run = workspace.new_run_dir(spark, data_dir, "raw_lines", "tables")
+    parsed = jsonl.store_parsed(inputs.raw(spark, data_dir, "feed_lines"), f"{run}/parsed")
+    jsonl.rejected_lines(parsed).write.parquet(f"{run}/quarantine")
+    rows = {s: ingest.chosen_rows(parsed.filter(F.col("export") == s), s) for s in ("business", "review", "user")}
+    ingest.write_cleaned(
+        cleaning.clean_business(rows["business"]), cleaning.clean_reviews(rows["review"]), cleaning.clean_users(rows["user"]), run
+    ).collect()
+    return workspace.publish(spark, data_dir, "raw_lines", "tables", run_path=run)
+
+
+def rank_from_raw_lines(spark: SparkSession, data_dir: str, category: str = "bars", reuse: bool = False) -> DataFrame:
+    """From a raw delivery to the ranking of a category in one run.
+
+    The delivery's lines are read, cleaned and stored (``reuse``: the tables
+    that the last run stored serve instead), the meta-model is fitted on them
+    and stored, and every record whose categories contain ``category`` as plain
+    text is scored, rescaled and ranked.
+    """
+    tables = workspace.current(spark, data_dir, "raw_lines", "tables") if reuse else store_delivered_tables(spark, data_dir)
+    if tables is None:
+        raise FileNotFoundError(f"no stored tables of an earlier delivery for {data_dir}")
+    b, r, u = ingest.read_cleaned(spark, tables)
+    model = store_model(spark, data_dir, "raw_lines_meta_model", meta_model.fit_meta_model(features.training_features(b, r, u)))
+    chosen = features.scoring_base(b, r, u, cleaning.filter_category(b, category, literal=True))
+    extra = ["stars", "review_count"]
+    scored = meta_model.predict(model, features.scoring_features(chosen, extra=tuple(extra)), ["line_no", "business_id", *extra])
+    rescaled = ranking.lookup_names(ranking.rescale_scores(materialize(scored), "prediction"), b)
+    order = ranking.ranking_order("trendiness_score", *extra, ascending=("business_id", "line_no"))
+    return ranking.numbered(rescaled, order).select(
+        "line_no", "rank", "business_id", "name", *extra, "trendiness_score"
+    )
+
+
 def _slug(category: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in category.strip().lower()) or "_all"
 

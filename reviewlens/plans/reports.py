@@ -124,8 +124,7 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _category_scoring_features(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
     b, r, u = inputs.cleaned(spark, data_dir)
-    base = features.scoring_base(b, r, u)
-    return features.scoring_features(cleaning.filter_category(base, category))
+    return features.scoring_features(features.scoring_base(b, r, u, cleaning.filter_category(b, category)))
 
 
 def scoring_features(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
@@ -138,7 +137,7 @@ def scoring_features(spark: SparkSession, data_dir: str, category: str = DEFAULT
 
 def _category_weighted(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
     b, r, _ = inputs.cleaned(spark, data_dir)
-    return cleaning.filter_category(features.imputed_business(b, r), category)
+    return features.imputed_business(b, r, cleaning.filter_category(b, category))
 
 
 def _category_scores(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
@@ -329,7 +328,7 @@ def rank_category_by_city(spark: SparkSession, data_dir: str, category: str = DE
     cut to ``k`` rows per input partition before the shuffle.
     """
     b = cleaning.clean_business(inputs.raw(spark, data_dir, "businesses"), keep=("city", "state"))
-    rows = cleaning.filter_category(features.imputed_business(b, inputs.reviews(spark, data_dir)), category)
+    rows = features.imputed_business(b, inputs.reviews(spark, data_dir), cleaning.filter_category(b, category))
     order = ranking.ranking_order("weighted_rating", "stars", "review_count", ascending=("business_id", "line_no"))
     return ranking.top_k_per_group(rows, ["city", "state"], k, order).select(
         "city", "state", "rank", "business_id", "line_no", "name", "weighted_rating"

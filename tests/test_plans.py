@@ -61,3 +61,10 @@ def test_relational_results_survive_repartitioning(spark, sf001):
     b = sorted(tuple(r) for r in aggregates.weighted_rating(raw.repartition(17)).collect())
     assert [x[0] for x in a] == [x[0] for x in b]
     assert all(abs(x[1] - y[1]) < 1e-9 for x, y in zip(a, b))
+
+
+def test_one_category_jobs_group_the_reviews_of_its_businesses_only(spark, sf001):
+    for job in (reports.scoring_features, reports.category_top_weighted, reports.rank_category_by_city):
+        tree = plan(job(spark, sf001, category="bars")).split("\n\n")[0].splitlines()
+        semi = next(i for i, line in enumerate(tree) if "LeftSemi" in line)
+        assert any("HashAggregate" in line for line in tree[:semi]), job.__name__
