@@ -77,6 +77,32 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
     assert spans[4, 3]["end"] - spans[4, 3]["start"] == 120 and 0.8 <= spans[4, 3]["similarity"] < 1
 
 
+def test_passages_with_a_changed_word_anywhere_are_found(spark):
+    def shingled(words):
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    rng, rows, expected = random.Random(7), [], set()
+    for n in range(50, 101, 5):  # made-up passages; one word differs, at places all over the passage
+        for at in range(n % 7, n, 7):
+            passage, key = _words(rng, n), len(rows)
+            changed = [*passage[:at], f"changed{key}", *passage[at + 1 :]]
+            a, b = shingled(passage), shingled(changed)
+            rows += [(key, " ".join(_words(rng, 30) + passage + _words(rng, 40))), (key + 1, " ".join(_words(rng, 60) + changed))]
+            if len(a & b) >= 0.8 * len(a | b):
+                expected.add((key + 1, key))
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    pairs = {(r["doc_id"], r["first_key"]) for r in found}
+    assert len(expected) > 100 and len(pairs & expected) >= 0.97 * len(expected)
+    assert all(first == key - 1 for key, first in pairs)
+
+
+def test_repeated_words_and_empty_tables(spark):
+    rows = [(1, "same " * 3000), (2, "same " * 2000), (3, "other words " * 500)]
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["first_key"]) for r in found} == {(2, 1)}
+    assert substring_dedup.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_top_k_equals_sorting_all_scores(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "BLOCK_ROWS", 150)
     monkeypatch.setattr(topk_search, "_LEAF", 8)
