@@ -3,16 +3,17 @@
 Each page names the smallest container that holds all of its running text, once
 what surrounds the article is left out, as a path of tags and generalised
 classes (``body/div.post-#``).  The path with most pages behind it wins its
-host, and every page of the host is then extracted again from the part of the
-page in which that path lies.  A short page, whose notices may outweigh its
-article, so profits from its neighbours, and a page whose article reaches beyond
-the winning path keeps its title, lead and last sections.
+host, and every page of the host is then extracted again from that path.  A short
+page, whose notices may outweigh its article, so profits from its neighbours.
+Text beside the winning path, in the same part of the page, belongs to the
+article too (its title, lead or last section) unless it mostly consists of links.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.storage import stored
 
-# A comment's start, or a tag with quoted attribute values of up to 8,192 characters.
+# A comment's start, or a tag whose attribute values may be quoted.
 _TAG = re.compile(
-    r"""<!--|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']++|"[^"]{0,8192}"|'[^']{0,8192}'|["'])*+)>|<[!?][^<>]*>"""
+    r"""<!--|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?][^<>]*>"""
 )
 _ATTRIBUTE = re.compile(r"""(?:^|[\s"'/])(class|id|role|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=[\s"'/]|$)""", re.I)
 
@@ -50,12 +51,21 @@ _ASIDE_WORDS = frozenset(
 _LAYOUT_WORDS = frozenset("has no with without".split())
 #: An open element of the key is closed by a start tag of the values.
 _IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-_DEPTH = 64
+#: Containers nested deeper than this count as part of the one around them.
+_DEPTH = 1024
+#: Longer class names are cut and told apart by a checksum.
+_NAME = 80
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A container that its author marks as the article.
 _MARKED = re.compile("(article|main)([.]|$)")
 
 
+def _general(name: str) -> str:
+    """A class name with its numbers left out, so that ``post-17`` and ``post-18`` are one."""
+    name = re.sub(r"\d+", "#", name).replace("/", "|")
+    return name if len(name) < _NAME else f"{name[:_NAME]}~{crc32(name.encode())}"
+
+
 class _Element:
     __slots__ = ("tag", "path", "aside", "link")
 
@@ -74,8 +84,10 @@ def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
                 role = value
             else:
                 names += value.split()
-    if tag in ("article", "main", "body", "html"):
+    if tag in ("main", "body", "html"):  # never a part of what surrounds the article, whatever their classes say
         aside = parent.aside and parent.tag in _ASIDE_TAGS or hidden
+    elif tag == "article":  # comments and teasers can be articles as well
+        aside = parent.aside or hidden
     else:
         aside = parent.aside or hidden or tag in _ASIDE_TAGS or role in _ASIDE_ROLES
         for name in () if aside else names:
@@ -83,7 +95,7 @@ def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
             aside = aside or not _LAYOUT_WORDS.intersection(words) and not _ASIDE_WORDS.isdisjoint(words)
     path = parent.path
     if tag in _CONTAINERS and path.count("/") < _DEPTH:
-        path += "/" + ".".join([tag, *sorted({re.sub(r"\d+", "#", n) for n in names if len(n) < 80})])
+        path += "/" + ".".join([tag, *sorted(map(_general, set(names)))])
     return _Element(tag, path, aside, parent.link or tag == "a" and parent.tag not in _HEADINGS)
 
 
@@ -101,7 +113,8 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
         nonlocal links
         text = " ".join("".join(parts).split())
         if text:
-            yield path, text, min(links, len(text))
+            spaces = text.count(" ")
+            yield path, text, links + spaces if links == len(text) - spaces else links
         parts.clear()
         links = 0
 
@@ -112,7 +125,7 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
             if not parts:
                 path = stack[-1].path
             parts.append(piece)
-            links += len(piece.strip()) if stack[-1].link else 0
+            links += len("".join(piece.split())) if stack[-1].link else 0
 
     def close(tag: str) -> None:
         while len(stack) > 1:
@@ -156,12 +169,14 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
 def best_container(blocks: list[tuple[str, str, int]], share: float = 0.9) -> str | None:
     """The path of the smallest container with all text outside links, or of a marked article with ``share`` of it."""
     weights: Counter[str] = Counter()
-    total = 0
+    own: Counter[str] = Counter()
     for path, text, links in blocks:
-        total += len(text) - links
-        names = path.split("/")[1:]
-        for i in range(len(names)):
-            weights["/" + "/".join(names[: i + 1])] += len(text) - links
+        own[path] += len(text) - links
+    total = own.total()
+    for path, weight in own.items():
+        while path:
+            weights[path] += weight
+            path = path.rpartition("/")[0]
     held = [p for p, w in weights.items() if w >= share * total and w > 0]
     for path in sorted(held, key=lambda p: (p.count("/"), p)):
         if _MARKED.match(path.rpartition("/")[2]):
@@ -177,16 +192,23 @@ def _part(path: str) -> str:
 
 
 def extract(html: str | None, host_path: str | None = None) -> str:
-    """The main text: blocks in the part around ``host_path``, or in the page's own best container if that path is missing."""
+    """The main text: blocks under ``host_path`` and those beside it that are text of their own.
+
+    A page without that path is extracted from its own best container.
+    """
     blocks = list(text_blocks(html or ""))
 
-    def under(path: str) -> list[str]:
-        return [text for at, text, _ in blocks if at == path or at.startswith(path + "/")]
+    def under(path: str, place: str) -> bool:
+        return place == path or place.startswith(path + "/")
 
-    if host_path is not None and under(host_path):
-        return "\n".join(under(_part(host_path)))
-    own = best_container(blocks)
-    return "\n".join(text for _, text, _ in blocks) if own is None else "\n".join(under(own))
+    if host_path is None or not any(under(host_path, at) for at, _, _ in blocks):
+        host_path = best_container(blocks)
+    if host_path is None:
+        return "\n".join(text for _, text, _ in blocks)
+    part = _part(host_path)
+    return "\n".join(
+        text for at, text, links in blocks if under(host_path, at) or under(part, at) and 2 * links < len(text)
+    )
 
 
 def _host(url: str) -> F.Column:
@@ -196,9 +218,11 @@ def _host(url: str) -> F.Column:
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """``key``, ``url``, ``text`` and ``n_chars`` (code points) for every row of ``pages``.
 
-    A null or empty page gives an empty text.  Pages without a host have no
-    neighbours and use their own container.  Each page has one vote; ties go to
-    the path that comes first.  Repeated rows keep their own result rows.
+    A null or empty page gives an empty text, and an empty table an empty one.
+    Pages without a host have no neighbours and use their own container.  Each
+    page has one vote; ties go to the path that comes first.  Repeated rows keep
+    their own result rows.  Pages of any length are read whole; other columns
+    are ignored, whatever their names.
     """
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
