@@ -22,13 +22,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drops documents without a letter, labels those without a label and corrects labels that the text clearly belies.
 
     Without any label there is nothing to learn a language from: all documents
-    with letters stay, as ``und``.
+    with letters stay, as ``und``.  All other columns stay as they are.
     """
-    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}")).select("text", F.struct(*docs.columns).alias("document"))
     predicted = language_id.predict_language(lettered, language_id.fit_language_model(docs))
     sure = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= CONFIDENT)
-    label = F.when(sure, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))
-    return predicted.withColumn("lang", label).select(*docs.columns)
+    label = F.when(sure, F.col("lang_pred")).otherwise(F.coalesce("document.lang", "lang_pred"))
+    return predicted.select(F.col("document").withField("lang", label).alias("document")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
