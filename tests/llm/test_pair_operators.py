@@ -97,9 +97,9 @@ def test_passages_with_a_changed_word_anywhere_are_found(spark):
 
 
 def test_repeated_words_and_empty_tables(spark):
-    rows = [(1, "same " * 3000), (2, "same " * 2000), (3, "other words " * 500)]
+    rows = [(1, "same " * 3000), (2, "same " * 2000), (3, "other words " * 500), (4, "so it goes " + "same " * 70 + "and ends")]
     found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r["doc_id"], r["first_key"]) for r in found} == {(2, 1)}
+    assert {(r["doc_id"], r["first_key"]) for r in found} == {(2, 1), (4, 1)}
     assert substring_dedup.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
