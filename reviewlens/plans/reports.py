@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions import finite_or_null, review_weight
+from reviewlens.functions import review_weight
 from reviewlens.operators import activity, aggregates, categories, cleaning, features, quality, ranking, sketches
 from reviewlens.operators.histogram import histogram
 from reviewlens.operators.partitioning import materialize
