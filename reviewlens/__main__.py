@@ -12,9 +12,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import delivery, ingest, insights, modeling, reports, streams
+from reviewlens.plans import delivery, ingest, insights, market, modeling, reports, streams
 
-MODULES = (reports, insights, modeling, ingest, delivery, streams)
+MODULES = (reports, insights, market, modeling, ingest, delivery, streams)
 
 
 def jobs() -> dict:

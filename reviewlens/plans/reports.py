@@ -179,16 +179,20 @@ def category_top_weighted(spark: SparkSession, data_dir: str, category: str = DE
     return ranking.top_k(rows, 10, order).select("business_id", "name", "stars", "review_count", "weighted_rating")
 
 
-def all_category_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every category name, the ten records with the best length-weighted rating."""
-    b, r, _ = inputs.cleaned(spark, data_dir)
-    members = categories.category_members(features.imputed_business(b, r))
+def rank_categories(business: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
+    """For every category name, the ``k`` of the ``business`` records with the best length-weighted rating."""
+    members = categories.category_members(features.imputed_business(business, reviews))
     order = ranking.ranking_order("weighted_rating", "stars", "review_count", ascending=("business_id", "line_no"))
-    return ranking.top_k_per_group(members, "category", 10, order).select(
+    return ranking.top_k_per_group(members, "category", k, order).select(
         "category", "rank", "business_id", "line_no", "weighted_rating"
     )
 
 
+def all_category_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every category name, the ten records with the best length-weighted rating."""
+    return rank_categories(inputs.business(spark, data_dir), inputs.reviews(spark, data_dir))
+
+
 def category_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member records and distinct businesses per category name."""
     return categories.category_sizes(inputs.business(spark, data_dir))
