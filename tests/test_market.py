@@ -36,6 +36,17 @@ def test_nearest_are_found_in_towns_deserts_and_across_the_date_line(spark):
     assert {tuple(r) for r in proximity.nearest_in_category(rows, 3).collect()} == want
 
 
+def test_search_for_competitors_sends_no_table_whole_to_every_task(spark, tmp_path, capsys):
+    rows = [(f"b{i}", i, 40.0 + i / 100, -75.0, 1, 3.0, "Bars, Food") for i in range(20)]
+    columns = "business_id string, line_no long, latitude double, longitude double, is_open long, stars double, categories string"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/businesses.parquet")
+    found = market.nearest_competitors(spark, str(tmp_path))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert found.count() == 100
+
+
 @pytest.mark.parametrize("busy", [1, 3, 8])
 def test_similar_businesses_match_all_pairs_whoever_is_busy(spark, busy):
     pick = random.Random(busy)
