@@ -62,6 +62,17 @@ def test_similar_businesses_match_all_pairs_whoever_is_busy(spark, busy):
     assert {tuple(r) for r in proximity.similar_by_reviewers(rows, 4, busy).collect()} == want
 
 
+def test_reviewers_of_nearly_everything_make_no_table_of_pairs(spark, capsys):
+    # 600 made-up businesses that 20 users have all reviewed, besides one user each: 180,000 pairs.
+    reviewed = spark.range(600).selectExpr("format_string('b%03d', id) as business_id", "explode(sequence(0, 20)) as n", "id")
+    reviewed = reviewed.selectExpr("business_id", "if(n = 20, concat('own', id), concat('u', n)) as user_id")
+    found = proximity.similar_by_reviewers(reviewed, 2)
+    found.explain()
+    assert "user_id" not in capsys.readouterr().out  # reviews are not joined with themselves
+    rows = {(r["business_id"], r["rank"]): tuple(r)[2:] for r in found.collect()}
+    assert len(rows) == 1200 and rows["b000", 1] == ("b001", 20, 20 / 22) and rows["b599", 2] == ("b001", 20, 20 / 22)
+
+
 def test_busiest_span_is_found_wherever_it_begins(spark):
     pick, start, week = random.Random(5), datetime(1969, 12, 20, 23, 59, 59), timedelta(days=7)
     rows = [(f"b{i % 9}", float(pick.randint(1, 5)), start + timedelta(hours=12 * pick.randint(0, 150))) for i in range(300)]
