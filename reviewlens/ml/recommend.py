@@ -104,7 +104,8 @@ def recommend(model: Recommender, ratings: DataFrame, candidates: DataFrame, k:
 
     Returns (user_id, rank, business_id, predicted_stars); ties go to the
     smaller business id.  Candidates that nobody rated are unknown to the model
-    and left out.
+    and left out.  Each block of users is a task of its own on average, so what
+    a task sorts does not grow with the users.
     """
     chosen = model.businesses.join(candidates.select("business_id").distinct(), "business_id", "left_semi")
     rated = ratings.join(chosen.select("business_id", "business"), "business_id").groupBy("user_id").agg(
@@ -120,7 +121,8 @@ def recommend(model: Recommender, ratings: DataFrame, candidates: DataFrame, k:
     def of(name: str) -> Column:
         return F.col("rows")[name]
 
-    user_blocks = blocks(users, "user", USERS_TOGETHER, "factors", "rated").select(
+    tasks = 1 + model.users.count() // USERS_TOGETHER
+    user_blocks = blocks(users, "user", USERS_TOGETHER, "factors", "rated").repartition(tasks, "user_block").select(
         of("user").alias("user"),
         F.flatten(of("factors")).alias("user_factors"),
         F.transform(of("rated"), F.size).alias("n_rated"),
@@ -147,7 +149,8 @@ def recommend(model: Recommender, ratings: DataFrame, candidates: DataFrame, k:
                     {"user": row.user[whose], "business": row.business[places], "predicted_stars": scores[whose, places]}
                 )
 
-    scored = user_blocks.crossJoin(business_blocks).mapInPandas(score, "user long, business long, predicted_stars double")
+    every = materialize(business_blocks).coalesce(1).hint("shuffle_replicate_nl")
+    scored = user_blocks.crossJoin(every).mapInPandas(score, "user long, business long, predicted_stars double")
     top = top_k_per_group(scored, "user", k, [F.desc("predicted_stars"), F.asc("business")])
     return (
         top.join(model.users.select("user", "user_id"), "user")
