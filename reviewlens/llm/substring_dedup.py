@@ -11,8 +11,11 @@ grouped by that hash and by the run of shingles to its left or to its right:
 of a long enough stretch, one side always reaches that far, while a common
 phrase does not.  Each window is then held against the first document of its
 group, and the words of both documents decide.  A window may belong to a passage
-that this first document lacks; such windows are grouped once more, by whole
-stretches of the wanted length, so that equal stretches always find each other.
+that this first document lacks or has in another wording.  So documents held
+against the same first one are grouped again, by each shingle there that it lacks:
+what they share beyond it brings them together.  Windows that are still in no
+passage are grouped by whole stretches of the wanted length at last, so that equal
+stretches always find each other.
 """
 
 from collections.abc import Iterator
@@ -67,13 +70,15 @@ def _runs(tokens: np.ndarray, count: int) -> np.ndarray:
 
 def compact_windows(hashes: np.ndarray, length: int) -> list[tuple[int, int, int]]:
     """``(left, center, right)`` of the windows that hold at least ``length`` positions; ends are inclusive."""
-    found, open_ranges = [], [(0, len(hashes) - 1)]
+    found, open_ranges = [], [(0, len(hashes) - 1)] if len(hashes) >= length else []
     while open_ranges:
         left, right = open_ranges.pop()
-        if right - left + 1 >= length:
-            center = left + int(hashes[left : right + 1].argmin())
-            found.append((left, center, right))
-            open_ranges += [(left, center - 1), (center + 1, right)]
+        center = left + int(hashes[left : right + 1].argmin())
+        found.append((left, center, right))
+        if center - left >= length:
+            open_ranges.append((left, center - 1))
+        if right - center >= length:
+            open_ranges.append((center + 1, right))
     return found
 
 
@@ -245,8 +250,22 @@ def _side_by_side(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return own.join(others.drop("parts"), ["first", "part"]).select("key", "first", "own", "other", "centers")
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, length: int, similarity: float) -> DataFrame:
-    """The passages of each pair and, with ``run`` set, the stretches around centres that lie in none of them."""
+def _lacking(own: np.ndarray, other: Places, first: int, spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``own`` has shingles within ``spans`` that the document ``first`` lacks, and their groups."""
+    within = np.zeros(len(own), dtype=bool)
+    for start, end in spans:
+        within[max(0, start) : end] = True
+    at = np.flatnonzero(within)
+    at = at[other.numbers(own[at]) < 0]
+    return at, (own[at] ^ np.uint64(first * _SPREAD % 2**64)) * np.uint64(FUNCTIONS[0])
+
+
+def _verified(pairs: DataFrame, rows: DataFrame, length: int, similarity: float, rounds: int) -> DataFrame:
+    """The passages of each pair and, if more ``rounds`` follow, with ``run`` set the groups in which to look for others.
+
+    These are the shingles that the first document lacks, in passages and around
+    centres that lie in none, and before the last round also the stretches around these centres.
+    """
     more = SHINGLE_WORDS - 1
     columns = ["key", "start", "end", "first_key", "first_start", "first_end", "similarity", "run"]
 
@@ -260,13 +279,19 @@ def _verified(pairs: DataFrame, rows: DataFrame, length: int, similarity: float)
                 own = shingles(text)
                 found = shared_passages(own, held, centers, length, similarity)
                 out += [(key, a, b + more, first, x, y + more, jaccard, None) for a, b, x, y, jaccard in found]
+                if not rounds:
+                    continue
                 open_ = np.array([c for c in centers if not any(a <= c < b for a, b, *_ in found)], dtype=np.int64)
-                if len(open_):
+                spans = [(a, b) for a, b, *_, jaccard in found if jaccard < 1] + [(c - length + 1, c + length) for c in open_.tolist()]
+                groups = [_lacking(own, held, first, spans)]
+                if rounds == 1 and len(open_):
                     starts = np.unique(np.add.outer(open_, np.arange(1 - length, 1)))
                     starts = starts[(starts >= 0) & (starts <= len(own) - length)]
-                    keys.append(np.full(len(starts), key, dtype=np.int64))
-                    places.append(starts)
-                    runs.append(_runs(own, length)[starts].view(np.int64))
+                    groups.append((starts, _runs(own, length)[starts]))
+                for at, group in groups:
+                    keys.append(np.full(len(at), key, dtype=np.int64))
+                    places.append(at)
+                    runs.append(group.view(np.int64))
             yield pd.DataFrame(out, columns=columns)
             if keys:
                 rest = {"key": np.concatenate(keys), "start": np.concatenate(places), "run": np.concatenate(runs)}
@@ -302,13 +327,17 @@ def repeated_passages(
     table = bit_table.build(shared, "hash", TABLE_BITS)
     windows = stored(_windows(rows, length, table), "shared-windows")
 
-    def paired(found: DataFrame, groups: DataFrame, group: str, at: str) -> DataFrame:
+    def checked(found: DataFrame, groups: DataFrame, group: str, at: str, rounds: int) -> DataFrame:
         beside = found.join(groups, group).filter("key <> first").groupBy("key", "first")
-        return stored(beside.agg(F.collect_set(at).alias("centers")), "passage-pairs")
+        pairs = stored(beside.agg(F.collect_set(at).alias("centers")), "passage-pairs")
+        return _verified(pairs, rows, length, similarity, rounds)
+
+    def again(latest: DataFrame, rounds: int) -> DataFrame:
+        rest = latest.filter("run is not null").select("key", "run", "start")
+        groups = rest.groupBy("run").agg(F.min("key").alias("first"), F.max("key").alias("last")).filter("first < last")
+        return checked(rest, groups.select("run", "first"), "run", "start", rounds)
 
-    checked = stored(_verified(paired(windows, shared, "hash", "center"), rows, length, similarity), "passages")
-    rest = checked.filter("run is not null").select("key", "run", "start")
-    again = rest.groupBy("run").agg(F.min("key").alias("first"), F.max("key").alias("last")).filter("first < last")
-    late = _verified(paired(rest, again.select("run", "first"), "run", "start"), rows, length, similarity)
-    found = checked.union(late).filter("run is null").drop("run").distinct()
+    early = stored(checked(windows, shared, "hash", "center", rounds=2), "passages")
+    later = stored(again(early, rounds=1), "passages")
+    found = early.union(later).union(again(later, rounds=0)).filter("run is null").drop("run").distinct()
     return found.withColumnRenamed("key", key)

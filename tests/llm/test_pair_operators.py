@@ -137,3 +137,27 @@ def test_passages_are_found_when_the_first_document_holds_only_part_of_them(spar
         seen |= stretches
     found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
     assert expected <= set(found["doc_id"])
+
+
+def test_wordings_that_differ_from_the_first_document_are_linked_to_each_other(spark):
+    def shingled(words):
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    rng, rows, links = random.Random(5), [], set()
+    for group in range(40):  # made-up passages; all copies but the third have a changed word, each at a place of its own
+        passage, copies = [f"p{group}w{i}" for i in range(rng.randrange(52, 100))], []
+        for copy in range(6):
+            key, words = len(rows), list(passage)
+            if copy != 2:
+                words[rng.randrange(len(words))] = f"changed{key}"
+            rows.append((key, " ".join([f"a{key}x{i}" for i in range(30)] + words + [f"b{key}x{i}" for i in range(30)])))
+            own = shingled(words)
+            links |= {(key, earlier) for earlier, other in copies if len(own & other) >= 0.8 * len(own | other)}
+            copies.append((key, own))
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    group_of = list(range(len(rows)))
+    for r in found:
+        old, new = group_of[r["doc_id"]], group_of[r["first_key"]]
+        group_of = [new if g == old else g for g in group_of]
+    assert len(links) > 200 and all(group_of[a] == group_of[b] for a, b in links)
+    assert {a for a, _ in links} <= {r["doc_id"] for r in found}
