@@ -136,3 +136,14 @@ def test_meta_model_save_load(spark, sf001, tmp_path):
     a = meta_model.predict(model, feats, ["line_no"]).orderBy("line_no").toPandas()
     b = meta_model.predict(load_model(path), feats, ["line_no"]).orderBy("line_no").toPandas()
     assert (a["prediction"].to_numpy() == b["prediction"].to_numpy()).all()
+
+
+def test_the_forest_reads_more_reviews_in_more_tasks(spark, monkeypatch):
+    used, arranged = [], text_model.arranged
+    monkeypatch.setattr(text_model, "FOREST_TASK_ROWS", 10)
+    monkeypatch.setattr(text_model, "arranged", lambda df, partitions: used.append(partitions) or arranged(df, partitions))
+    rows = [(f"good {i}" if i % 2 else f"bad {i}", 1.0 + i % 2) for i in range(205)]  # made-up reviews
+    docs = spark.createDataFrame(rows, "text string, stars double")
+    for reviews in (docs.limit(30), docs):
+        text_model.fit_sentiment_model(reviews, text_model.vocabulary(docs).collect(), trees=2, depth=2)
+    assert used == [16, 21]
