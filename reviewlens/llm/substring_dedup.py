@@ -312,7 +312,8 @@ def repeated_passages(
     (the document with the smaller key), ``first_start``, ``first_end`` and
     ``similarity`` (Jaccard, of 5-word shingles).  Copies of one passage all
     point to the first document that holds it, so a passage in n documents
-    gives n - 1 rows, not n * n.  Null and shorter texts share nothing; rows
+    gives n - 1 rows, not n * n; wordings that differ from that document's can
+    have rows for another one as well.  Null and shorter texts share nothing; rows
     with a null key take no part, and of several texts with the same key only
     the first in byte order does.
     """
