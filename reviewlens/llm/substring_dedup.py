@@ -40,7 +40,7 @@ AROUND = 512
 COMPARED_TOGETHER = 500
 # Spreads the groups' hashes over the whole range.
 _SPREAD = 0xD6E8FEB86659FD93
-#: Bits of the table of shared min-hashes: 2 ** 26 bits are 8 MB on each executor.
+#: Bits of the tables of shared min-hashes and of needed documents: 2 ** 26 bits are 8 MB on each executor.
 TABLE_BITS = 26
 
 
@@ -235,18 +235,32 @@ def shared_passages(
     return found
 
 
+def _needed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in ``keys`` and perhaps a few others, so that a join shuffles no text in vain."""
+    table = bit_table.build(keys.select(F.xxhash64("key").alias("hash")), "hash", TABLE_BITS)
+    shared = rows.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def held(hashes: pd.Series) -> pd.Series:
+        return pd.Series(bit_table.holds(shared.value, hashes.to_numpy().view(np.uint64)))
+
+    return rows.filter(held(F.xxhash64("key")))
+
+
 def _side_by_side(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Each pair with both texts; a first document with very many partners is split over several tasks."""
     often = pairs.groupBy("first").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).cast("int").alias("parts")).filter("parts > 1")
     often = stored(often, "frequent-firsts")
     dealt = pairs.join(often, "first", "left").withColumn("part", F.pmod(F.hash("key"), F.coalesce("parts", F.lit(1))))
+    firsts = pairs.select(F.col("first").alias("key")).distinct()
     others = (
-        rows.join(pairs.select(F.col("first").alias("key")).distinct(), "key", "left_semi")
+        _needed(rows, firsts)
+        .join(firsts, "key", "left_semi")
         .select(F.col("key").alias("first"), F.col("text").alias("other"))
         .join(often, "first", "left")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
     )
-    own = dealt.join(rows.withColumnRenamed("text", "own"), "key")
+    own = dealt.join(_needed(rows, pairs).withColumnRenamed("text", "own"), "key")
     return own.join(others.drop("parts"), ["first", "part"]).select("key", "first", "own", "other", "centers")
 
 

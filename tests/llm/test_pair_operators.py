@@ -161,3 +161,15 @@ def test_wordings_that_differ_from_the_first_document_are_linked_to_each_other(s
         group_of = [new if g == old else g for g in group_of]
     assert len(links) > 200 and all(group_of[a] == group_of[b] for a, b in links)
     assert {a for a, _ in links} <= {r["doc_id"] for r in found}
+
+
+def test_only_texts_that_a_pair_needs_are_moved(spark, monkeypatch):
+    moved, needed = [], substring_dedup._needed
+    monkeypatch.setattr(substring_dedup, "_needed", lambda rows, keys: moved.append(needed(rows, keys)) or moved[-1])
+    rows = spark.range(20_000).select(F.col("id").alias("key"), F.lit(b"text").alias("text"))
+    pairs = spark.range(100, 20_000, 100).select(
+        F.col("id").alias("key"), (F.col("id") % 1000).alias("first"), F.array(F.lit(1)).alias("centers")
+    )
+    beside = substring_dedup._side_by_side(pairs, rows).select("key", "first").collect()
+    assert sorted(map(tuple, beside)) == [(k, k % 1000) for k in range(100, 20_000, 100)]
+    assert sorted(df.count() // 10 for df in moved) == [1, 19]  # 10 first documents and 199 others
