@@ -18,7 +18,7 @@ passage are grouped by whole stretches of the wanted length at last, so that equ
 stretches always find each other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -36,6 +36,8 @@ FUNCTIONS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 CONTEXT = 8
 #: Shingles before and after an equal stretch that are judged with it; what lies further off has centres of its own.
 AROUND = 512
+#: Rows that a task hands to Spark at once; Spark holds each such frame outside its heap.
+ROWS_AT_ONCE = 1 << 15
 #: Documents that one task compares with the same first document; more are split over several tasks.
 COMPARED_TOGETHER = 500
 # Spreads the groups' hashes over the whole range.
@@ -82,37 +84,51 @@ def compact_windows(hashes: np.ndarray, length: int) -> list[tuple[int, int, int
     return found
 
 
+def _frames(parts: Iterable[tuple[np.ndarray, ...]], columns: tuple[str, ...]) -> Iterator[pd.DataFrame]:
+    """The rows of many short column arrays, in frames of at most ``ROWS_AT_ONCE``."""
+    held, size = [], 0
+
+    def cut() -> Iterator[pd.DataFrame]:
+        whole = [np.concatenate(column) for column in zip(*held, strict=True)]
+        for at in range(0, size, ROWS_AT_ONCE):
+            yield pd.DataFrame({c: x[at : at + ROWS_AT_ONCE] for c, x in zip(columns, whole, strict=True)})
+
+    for part in parts:
+        if size and size + len(part[0]) > ROWS_AT_ONCE:
+            yield from cut()
+            held, size = [], 0
+        held.append(part)
+        size += len(part[0])
+    yield from cut()
+
+
 def _windows(docs: DataFrame, length: int, table: np.ndarray | None) -> DataFrame:
     """The centre of each compact window, once for each side's group; with ``table``, only of groups in it."""
     shared = None if table is None else docs.sparkSession.sparkContext.broadcast(table)
 
+    def sides(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
+        for key, text in zip(batch["key"], batch["text"], strict=True):
+            tokens = shingles(text)
+            if len(tokens) < length:
+                continue
+            runs = _runs(tokens, CONTEXT)
+            for factor in FUNCTIONS:
+                hashes = tokens * np.uint64(factor)
+                hashes ^= hashes >> np.uint64(31)
+                hashes *= np.uint64(factor)
+                at = np.array([center for _, center, _ in compact_windows(hashes, length)], dtype=np.int32)
+                for start in (at, at - CONTEXT + 1):
+                    whole = (start >= 0) & (start < len(runs))
+                    group = (runs[start[whole]] ^ hashes[at[whole]]) * np.uint64(_SPREAD)
+                    center = at[whole]
+                    if shared is not None:
+                        held = bit_table.holds(shared.value, group)
+                        group, center = group[held], center[held]
+                    yield np.full(len(group), key, dtype=np.int64), group.view(np.int64), center
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, groups, centers = [], [], []
-            for key, text in zip(batch["key"], batch["text"], strict=True):
-                tokens = shingles(text)
-                if len(tokens) < length:
-                    continue
-                runs = _runs(tokens, CONTEXT)
-                for factor in FUNCTIONS:
-                    hashes = tokens * np.uint64(factor)
-                    hashes ^= hashes >> np.uint64(31)
-                    hashes *= np.uint64(factor)
-                    at = np.array([center for _, center, _ in compact_windows(hashes, length)], dtype=np.int32)
-                    for start in (at, at - CONTEXT + 1):
-                        whole = (start >= 0) & (start < len(runs))
-                        group = (runs[start[whole]] ^ hashes[at[whole]]) * np.uint64(_SPREAD)
-                        center = at[whole]
-                        if shared is not None:
-                            held = bit_table.holds(shared.value, group)
-                            group, center = group[held], center[held]
-                        keys.append(np.full(len(group), key, dtype=np.int64))
-                        groups.append(group.view(np.int64))
-                        centers.append(center)
-            rows = (keys, groups, centers)
-            yield pd.DataFrame(
-                {c: np.concatenate(x) if x else [] for c, x in zip(("key", "hash", "center"), rows, strict=True)}
-            )
+            yield from _frames(sides(batch), ("key", "hash", "center"))
 
     return docs.mapInPandas(run, "key long, hash long, center int")
 
@@ -285,8 +301,9 @@ def _verified(pairs: DataFrame, rows: DataFrame, length: int, similarity: float,
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         latest, held = None, None  # pairs arrive sorted by their first document
-        for batch in batches:
-            out, keys, places, runs = [], [], [], []
+
+        def compared(batch: pd.DataFrame, out: list[tuple]) -> Iterator[tuple[np.ndarray, ...]]:
+            nonlocal latest, held
             for key, first, text, other, centers in batch.itertuples(index=False, name=None):
                 if first != latest:
                     latest, held = first, Places(shingles(other))
@@ -303,13 +320,14 @@ def _verified(pairs: DataFrame, rows: DataFrame, length: int, similarity: float,
                     starts = starts[(starts >= 0) & (starts <= len(own) - length)]
                     groups.append((starts, _runs(own, length)[starts]))
                 for at, group in groups:
-                    keys.append(np.full(len(at), key, dtype=np.int64))
-                    places.append(at)
-                    runs.append(group.view(np.int64))
-            yield pd.DataFrame(out, columns=columns)
-            if keys:
-                rest = {"key": np.concatenate(keys), "start": np.concatenate(places), "run": np.concatenate(runs)}
-                yield pd.DataFrame(rest).assign(**dict.fromkeys(columns[2:-1]))[columns]
+                    yield np.full(len(at), key, dtype=np.int64), at, group.view(np.int64)
+
+        for batch in batches:
+            out: list[tuple] = []
+            for rest in _frames(compared(batch, out), ("key", "start", "run")):
+                yield rest.assign(**dict.fromkeys(columns[2:-1]))[columns]
+            for at in range(0, len(out), ROWS_AT_ONCE):
+                yield pd.DataFrame(out[at : at + ROWS_AT_ONCE], columns=columns)
 
     return _side_by_side(pairs, rows).mapInPandas(
         verify,

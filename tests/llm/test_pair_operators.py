@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from reviewlens.llm import components, simhash, substring_dedup, topk_search
@@ -173,3 +174,18 @@ def test_only_texts_that_a_pair_needs_are_moved(spark, monkeypatch):
     beside = substring_dedup._side_by_side(pairs, rows).select("key", "first").collect()
     assert sorted(map(tuple, beside)) == [(k, k % 1000) for k in range(100, 20_000, 100)]
     assert sorted(df.count() // 10 for df in moved) == [1, 19]  # 10 first documents and 199 others
+
+
+def test_passage_steps_hand_over_small_frames_only(monkeypatch):
+    class Batches:
+        def mapInPandas(self, run, schema):
+            return run
+
+    own, other = (" ".join(f"{word}{i}" for i in range(50_000)).encode() for word in "ab")
+    texts = pd.DataFrame({"key": range(5), "text": [own] * 5})
+    windows = list(substring_dedup._windows(Batches(), 46, None)(iter([texts])))
+    monkeypatch.setattr(substring_dedup, "_side_by_side", lambda pairs, rows: Batches())
+    pair = pd.DataFrame([(2, 1, own, other, list(range(0, 49_000, 40)))], columns=["key", "first", "own", "other", "centers"])
+    lacking = list(substring_dedup._verified(None, None, 46, 0.8, rounds=2)(iter([pair])))
+    for frames in (windows, lacking):
+        assert sum(map(len, frames)) > 32_768 >= max(map(len, frames))
